@@ -133,3 +133,159 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def message_window_detail_report(spark: SparkSession, folder: str) -> DataFrame:
     """The detailed window report over the topic's final window rows, newest first."""
     return reports.window_rows_detail_report(final_emotion_windows(spark, folder))
+
+
+def window_total_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-window confident-face totals as 'count = N; window_start = S; window_end = E' lines."""
+    return reports.window_total_lines(window_totals(spark, folder))
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+
+# Distinct messages with the first failing check as ``reason`` and the typed face fields.
+CLASSIFIED_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT message_id, publish_time, source, ordering_key, value FROM face_messages),
+t AS (SELECT *, try(decode(value)) AS s FROM m),
+j AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS d FROM t),
+k AS (SELECT *,
+        json_type(d, '$.face_detection_confidence') AS t_c, json_type(d, '$.joy_likelihood') AS t_j,
+        json_type(d, '$.surprise_likelihood') AS t_s, json_type(d, '$.anger_likelihood') AS t_a,
+        json_type(d, '$.sorrow_likelihood') AS t_o, json_type(d, '$.file_path') AS t_p,
+        json_type(d, '$.upload_ts') AS t_u FROM j)
+SELECT message_id, publish_time, source, ordering_key, value,
+  CASE WHEN s IS NULL THEN 'invalid_utf8'
+       WHEN d IS NULL THEN 'invalid_json'
+       WHEN coalesce(t_c, 'NULL') = 'NULL' OR coalesce(t_j, 'NULL') = 'NULL' OR coalesce(t_s, 'NULL') = 'NULL'
+         OR coalesce(t_a, 'NULL') = 'NULL' OR coalesce(t_o, 'NULL') = 'NULL' OR coalesce(t_p, 'NULL') = 'NULL'
+         OR coalesce(t_u, 'NULL') = 'NULL' THEN 'missing_field'
+       WHEN t_c NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR t_u NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         OR t_p <> 'VARCHAR'
+         OR t_j NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(d ->> '$.joy_likelihood' AS HUGEINT) NOT BETWEEN 0 AND 5
+         OR t_s NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(d ->> '$.surprise_likelihood' AS HUGEINT) NOT BETWEEN 0 AND 5
+         OR t_a NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(d ->> '$.anger_likelihood' AS HUGEINT) NOT BETWEEN 0 AND 5
+         OR t_o NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(d ->> '$.sorrow_likelihood' AS HUGEINT) NOT BETWEEN 0 AND 5
+         THEN 'bad_type' END AS reason,
+  d
+FROM k
+"""
+
+DECODE_FACE_MESSAGES_SQL = f"""
+SELECT message_id, publish_time,
+       CAST(d ->> '$.face_detection_confidence' AS DOUBLE) AS face_detection_confidence,
+       CAST(d ->> '$.joy_likelihood' AS BIGINT) AS joy_likelihood,
+       CAST(d ->> '$.surprise_likelihood' AS BIGINT) AS surprise_likelihood,
+       CAST(d ->> '$.anger_likelihood' AS BIGINT) AS anger_likelihood,
+       CAST(d ->> '$.sorrow_likelihood' AS BIGINT) AS sorrow_likelihood,
+       d ->> '$.file_path' AS file_path,
+       CAST(d ->> '$.upload_ts' AS DOUBLE) AS upload_ts
+FROM ({CLASSIFIED_MESSAGES_SQL}) c WHERE reason IS NULL
+"""
+
+FACE_MESSAGE_REJECTS_SQL = f"""
+SELECT message_id, publish_time, source, reason, value
+FROM ({CLASSIFIED_MESSAGES_SQL}) c WHERE reason IS NOT NULL
+"""
+
+DEDUPE_FACE_MESSAGES_SQL = """
+SELECT DISTINCT message_id, publish_time, source, ordering_key, value FROM face_messages
+"""
+
+CONFIDENT_FACES_SQL = f"""
+SELECT * FROM ({DECODE_FACE_MESSAGES_SQL}) d WHERE face_detection_confidence >= 0.7
+"""
+
+FACE_EMOTIONS_SQL = f"""
+SELECT message_id, e.emotion, e.likelihood, face_detection_confidence, file_path,
+       CAST(trunc(upload_ts) AS BIGINT) AS ts_seconds,
+       to_timestamp(CAST(trunc(upload_ts) AS BIGINT)) AS event_time, publish_time
+FROM ({CONFIDENT_FACES_SQL}) f,
+     LATERAL (VALUES ('joy', joy_likelihood), ('surprise', surprise_likelihood),
+                     ('anger', anger_likelihood), ('sorrow', sorrow_likelihood)) e(emotion, likelihood)
+WHERE e.likelihood >= 3
+"""
+
+# Face-emotion rows with their window start in epoch seconds and whether they are late.
+WINDOWED_FACE_EMOTIONS_SQL = f"""
+SELECT *, ts_seconds - ts_seconds % 30 AS ws,
+       epoch_us(publish_time) >= (ts_seconds - ts_seconds % 30 + 90) * 1000000 AS late
+FROM ({FACE_EMOTIONS_SQL}) r
+"""
+
+_FACE_LIST = """list({'face_detection_confidence': face_detection_confidence, 'emotion': emotion,
+             'likelihood': likelihood, 'file_path': file_path, 'ts_seconds': ts_seconds}
+            ORDER BY face_detection_confidence, likelihood, file_path, ts_seconds)"""
+
+EMOTION_WINDOWS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion,
+       count(*) AS count, {_FACE_LIST} AS faces
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w GROUP BY ws, emotion
+"""
+
+STREAM_EMOTION_WINDOWS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion,
+       count(*) AS count, {_FACE_LIST} AS faces
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w WHERE NOT late GROUP BY ws, emotion
+"""
+
+EMOTION_WINDOW_COUNTS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion, count(*) AS count
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w GROUP BY ws, emotion
+"""
+
+LATE_FACE_EMOTIONS_SQL = f"""
+SELECT message_id, emotion, to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end,
+       ts_seconds, publish_time, (epoch_us(publish_time) - (ws + 90) * 1000000) / 1e6 AS seconds_late
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w WHERE late
+"""
+
+_WINDOWED_FACES_SQL = f"""
+SELECT *, CAST(trunc(upload_ts) AS BIGINT) - CAST(trunc(upload_ts) AS BIGINT) % 30 AS ws
+FROM ({CONFIDENT_FACES_SQL}) f
+"""
+
+WINDOW_TOTALS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, count(*) AS face_count
+FROM ({_WINDOWED_FACES_SQL}) f GROUP BY ws
+"""
+
+STREAM_WINDOW_TOTALS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, count(*) AS face_count
+FROM ({_WINDOWED_FACES_SQL}) f WHERE epoch_us(publish_time) < (ws + 90) * 1000000 GROUP BY ws
+"""
+
+WINDOW_TOTAL_LINES_SQL = f"""
+SELECT 'count = ' || face_count || '; window_start = '
+       || strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S.%f') || ' UTC; window_end = '
+       || strftime(make_timestamp((ws + 30) * 1000000), '%Y-%m-%d %H:%M:%S.%f') || ' UTC' AS line
+FROM (SELECT ws, count(*) AS face_count FROM ({_WINDOWED_FACES_SQL}) f GROUP BY ws) t
+"""
+
+NAME_FACE_LIKELIHOODS_SQL = f"""
+SELECT r.message_id, r.emotion, r.face_detection_confidence, r.file_path, r.ts_seconds, n.likelihood_name
+FROM ({FACE_EMOTIONS_SQL}) r
+LEFT JOIN (SELECT likelihood_value, min(likelihood_name) AS likelihood_name FROM likelihood_names
+           GROUP BY likelihood_value) n ON r.likelihood = n.likelihood_value
+"""
+
+_C_LOCALE = """strftime({t}, '%a %b ') || lpad(strftime({t}, '%-d'), 2, ' ') || strftime({t}, ' %H:%M:%S %Y')"""
+
+MESSAGE_WINDOW_DETAIL_REPORT_SQL = f"""
+SELECT {_C_LOCALE.format(t="make_timestamp((ws + 10800) * 1000000)")} AS window_start_local,
+       {_C_LOCALE.format(t="make_timestamp((ws + 10830) * 1000000)")} AS window_end_local,
+       emotion, count(*) AS count,
+       list({{'upload_time': strftime(make_timestamp((ts_seconds + 10800) * 1000000), '%Y-%m-%d %H:%M:%S') || '+03',
+             'face_confidence': face_detection_confidence, 'emotion_likelihood': likelihood, 'file_path': file_path}}
+            ORDER BY face_detection_confidence, likelihood, file_path, ts_seconds) AS faces
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w WHERE NOT late GROUP BY ws, emotion ORDER BY ws DESC, emotion
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'delivered' AS stage, count(*) AS rows FROM face_messages
+UNION ALL SELECT 'messages', count(DISTINCT message_id) FROM face_messages
+UNION ALL SELECT 'rejected', count(*) FROM ({FACE_MESSAGE_REJECTS_SQL}) x
+UNION ALL SELECT 'decoded', count(*) FROM ({DECODE_FACE_MESSAGES_SQL}) x
+UNION ALL SELECT 'confident', count(*) FROM ({CONFIDENT_FACES_SQL}) x
+UNION ALL SELECT 'face_emotions', count(*) FROM ({FACE_EMOTIONS_SQL}) x
+UNION ALL SELECT 'late', count(*) FROM ({WINDOWED_FACE_EMOTIONS_SQL}) x WHERE late
+UNION ALL SELECT 'windows', count(*) FROM ({STREAM_EMOTION_WINDOWS_SQL}) x
+"""

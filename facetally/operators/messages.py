@@ -66,8 +66,11 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = messages.select(
         "*", F.inline(F.array(F.struct(utf8.alias("_utf8"), fields.alias("_f"))))
     )
+    # The field types also come from a generator, so a pushed-down filter on the outcome
+    # references them instead of recomputing them.
     types = parsed.select(
-        "*", *[F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}") for f in REQUIRED_FIELDS]
+        "*",
+        F.inline(F.array(F.struct(*[F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}") for f in REQUIRED_FIELDS]))),
     )
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
@@ -104,7 +107,7 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed face rows of the valid messages, one per distinct ``message_id``."""
-    decoded = with_decoded(dedupe_messages(messages))
+    decoded = with_decoded(dedupe_messages(messages.select("message_id", "publish_time", "value")))
     return decoded.where(F.col("reason").isNull()).select(
         "message_id",
         "publish_time",
@@ -117,7 +120,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def reject_messages(messages: DataFrame) -> DataFrame:
     """The quarantine: each invalid distinct message with the first failing check as ``reason``."""
-    decoded = with_decoded(dedupe_messages(messages))
+    decoded = with_decoded(dedupe_messages(messages.select("message_id", "publish_time", "source", "value")))
     return decoded.where(F.col("reason").isNotNull()).select(
         "message_id", "publish_time", "source", "reason", "value"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetally.operators import images as I
+from facetally.plans import topic as _topic
 from facetally.operators import messages as M
 from facetally.operators import reports, stats
 from facetally.sources.tables import read_table
@@ -72,3 +73,92 @@ def faces_per_image_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_confidences(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored face confidence, ascending, duplicates kept."""
     return stats.sorted_values(I.face_values(image_table(spark, folder)), "face_detection_confidence")
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+
+_FACE_VALUES = "(SELECT unnest(faces_info, recursive := true) FROM image_faces)"
+
+FACES_FROM_IMAGE_ROWS_SQL = """
+SELECT file_path, upload_ts, CAST(i - 1 AS BIGINT) AS face_index,
+       faces_info[i].face_detection_confidence AS face_detection_confidence,
+       faces_info[i].joy_likelihood AS joy_likelihood, faces_info[i].surprise_likelihood AS surprise_likelihood,
+       faces_info[i].anger_likelihood AS anger_likelihood, faces_info[i].sorrow_likelihood AS sorrow_likelihood
+FROM image_faces, range(1, len(faces_info) + 1) r(i)
+"""
+
+IMAGE_ROW_CHECKS_SQL = """
+SELECT file_path, faces_number, upload_ts, problem FROM (
+  SELECT *, CASE
+    WHEN file_path IS NULL OR faces_number IS NULL OR upload_ts IS NULL THEN 'missing_required'
+    WHEN faces_number <> coalesce(len(faces_info), 0) THEN 'count_mismatch'
+    WHEN len(list_filter(coalesce(faces_info, []), lambda f: f IS NULL OR f.face_detection_confidence IS NULL
+         OR f.joy_likelihood IS NULL OR f.surprise_likelihood IS NULL OR f.anger_likelihood IS NULL
+         OR f.sorrow_likelihood IS NULL)) > 0 THEN 'incomplete_face' END AS problem
+  FROM image_faces) t
+WHERE problem IS NOT NULL
+"""
+
+IMAGE_REPORT_SQL = """
+SELECT strftime(make_timestamp((CAST(round(upload_ts) AS BIGINT) + 10800) * 1000000), '%Y-%m-%d %H:%M:%S') || '+03'
+         AS upload_time, file_path, faces_number, upload_ts, faces_info
+FROM image_faces ORDER BY upload_ts DESC, file_path
+"""
+
+_STATS = """count(x) AS count, avg(x) AS mean, median(x) AS median, stddev_pop(x) AS stddev,
+       CASE WHEN stddev_pop(x) <> 0 THEN kurtosis_pop(x) + 3 END AS kurtosis"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH v AS {_FACE_VALUES},
+l AS (SELECT 'face_detection_confidence' AS "column", CAST(face_detection_confidence AS DOUBLE) AS x FROM v
+      UNION ALL SELECT 'joy_likelihood', CAST(joy_likelihood AS DOUBLE) FROM v
+      UNION ALL SELECT 'surprise_likelihood', CAST(surprise_likelihood AS DOUBLE) FROM v
+      UNION ALL SELECT 'anger_likelihood', CAST(anger_likelihood AS DOUBLE) FROM v
+      UNION ALL SELECT 'sorrow_likelihood', CAST(sorrow_likelihood AS DOUBLE) FROM v)
+SELECT "column", {_STATS} FROM l GROUP BY "column"
+"""
+
+_PAIR_STATS = """count(*) AS count, avg(x) AS mean_x, avg(y) AS mean_y, stddev_pop(x) AS stddev_x,
+       stddev_pop(y) AS stddev_y, covar_pop(x, y) AS covariance,
+       CASE WHEN stddev_pop(x) <> 0 AND stddev_pop(y) <> 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END
+         AS correlation"""
+
+PAIR_PROFILE_SQL = f"""
+WITH v AS {_FACE_VALUES},
+l AS (SELECT 'joy_likelihood' AS y_column, face_detection_confidence AS x, CAST(joy_likelihood AS DOUBLE) AS y FROM v
+      UNION ALL SELECT 'surprise_likelihood', face_detection_confidence, surprise_likelihood FROM v
+      UNION ALL SELECT 'anger_likelihood', face_detection_confidence, anger_likelihood FROM v
+      UNION ALL SELECT 'sorrow_likelihood', face_detection_confidence, sorrow_likelihood FROM v)
+SELECT y_column, {_PAIR_STATS} FROM l WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY y_column
+"""
+
+FACES_PER_IMAGE_PROFILE_SQL = f"""
+SELECT regexp_extract(file_path, '^gs://([^/]*)', 1) AS bucket, {_STATS}
+FROM (SELECT file_path, CAST(faces_number AS DOUBLE) AS x FROM image_faces) t GROUP BY bucket
+"""
+
+SORTED_CONFIDENCES_SQL = f"""
+SELECT face_detection_confidence FROM {_FACE_VALUES} v
+WHERE face_detection_confidence IS NOT NULL ORDER BY face_detection_confidence
+"""
+
+IMAGE_MESSAGE_RECONCILIATION_SQL = """
+WITH t AS (SELECT file_path, upload_ts, max(faces_number) AS table_faces FROM image_faces GROUP BY ALL),
+m AS (SELECT file_path, upload_ts, count(*) AS message_faces FROM ({decoded}) d GROUP BY ALL)
+SELECT coalesce(t.file_path, m.file_path) AS file_path, coalesce(t.upload_ts, m.upload_ts) AS upload_ts,
+       t.table_faces, coalesce(m.message_faces, 0) AS message_faces
+FROM t FULL JOIN m ON t.file_path = m.file_path AND t.upload_ts = m.upload_ts
+WHERE t.table_faces IS NULL OR t.table_faces <> coalesce(m.message_faces, 0)
+""".replace("{decoded}", _topic.DECODE_FACE_MESSAGES_SQL)
+
+NAMED_IMAGE_FACES_SQL = """
+WITH n AS (SELECT map(list(likelihood_value), list(likelihood_name)) AS m
+           FROM (SELECT likelihood_value, min(likelihood_name) AS likelihood_name FROM likelihood_names
+                 WHERE likelihood_value IS NOT NULL GROUP BY likelihood_value) u)
+SELECT file_path, upload_ts,
+       list_transform(faces_info, lambda f: {'face_detection_confidence': f.face_detection_confidence,
+         'joy': map_extract_value(m, f.joy_likelihood), 'surprise': map_extract_value(m, f.surprise_likelihood),
+         'anger': map_extract_value(m, f.anger_likelihood), 'sorrow': map_extract_value(m, f.sorrow_likelihood)})
+         AS faces
+FROM image_faces, n
+"""

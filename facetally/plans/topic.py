@@ -98,7 +98,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     scanned once for them; the window count needs its own grouping.
     """
     raw = raw_messages(spark, folder)
-    decoded = M.with_decoded(M.dedupe_messages(raw))
+    decoded = M.with_decoded(M.dedupe_messages(raw.select("message_id", "publish_time", "value")))
     valid = F.col("reason").isNull()
     confident = valid & (F.col("face_detection_confidence") >= F.lit(E.CONFIDENCE_THRESHOLD))
     ts = E.ts_seconds("upload_ts")

@@ -91,10 +91,13 @@ def duck_rows(con, sql: str):
     return [norm(r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(actual, expected, ordered: bool = False):
-    if not ordered:
-        actual = sorted(actual, key=repr)
-        expected = sorted(expected, key=repr)
+def assert_same_rows(actual, expected, ordered=False):
+    """Equal multisets of rows. ``ordered`` is a function giving a row's sort key: the
+    sequence of keys must then match too (rows tied on the key may come in any order)."""
+    if ordered:
+        assert [ordered(r) for r in actual] == [ordered(r) for r in expected], "rows are not in the expected order"
+    actual = sorted(actual, key=repr)
+    expected = sorted(expected, key=repr)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert a == e, f"row {i} differs:\n got      {a!r}\n expected {e!r}"

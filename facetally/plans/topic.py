@@ -65,6 +65,13 @@ def final_emotion_windows(spark: SparkSession, folder: str) -> DataFrame:
     return E.emotion_windows(E.accepted_rows(windowed_face_emotions(spark, folder)))
 
 
+def emotion_window_panes(spark: SparkSession, folder: str) -> DataFrame:
+    """Early, on-time, late and final panes per window and emotion, clocked by publish time."""
+    from facetally.operators.panes_job import emotion_window_panes as panes
+
+    return panes(windowed_face_emotions(spark, folder))
+
+
 def late_face_emotions(spark: SparkSession, folder: str) -> DataFrame:
     """Face-emotion rows that the allowed lateness drops, with how late they were."""
     return E.late_rows(windowed_face_emotions(spark, folder))

@@ -1,0 +1,98 @@
+"""Streaming emotion-window panes: the trigger's early, on-time, late and final output.
+
+Rows are keyed by (window start, emotion) and fed to ``applyInPandasWithState``. The state of
+a key holds only its pending rows and the rule's phase (see
+:class:`facetally.operators.pane_rule.PaneState`), so it stays small however hot the window
+is: at most a handful of rows wait between panes. The clock is the watermark on
+``publish_time``; an event-time timeout at the key's next timer fires panes when no new row
+arrives. A key's state is removed after its final pane.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from facetally.operators.emotions import ALLOWED_LATENESS_SECONDS, FACE_STRUCT_FIELDS
+from facetally.operators.pane_rule import PaneState
+from facetally.operators.panes_job import PANE_SCHEMA, pane_rows
+
+STATE_SCHEMA = "state string"
+OUTPUT_COLUMNS = ["window_start", "window_end", "emotion", "pane_index", "pane_timing", "count", "faces"]
+
+
+def _load(raw: str | None, end: float, lateness: float) -> PaneState:
+    if raw is None:
+        return PaneState(end=end, lateness=lateness)
+    d = json.loads(raw)
+    return PaneState(end=d["end"], lateness=d["lateness"], pending=d["pending"], first=d["first"],
+                     on_time_fired=d["on_time_fired"], closed=d["closed"], index=d["index"])
+
+
+def _dump(s: PaneState) -> str:
+    return json.dumps({"end": s.end, "lateness": s.lateness, "pending": s.pending, "first": s.first,
+                       "on_time_fired": s.on_time_fired, "closed": s.closed, "index": s.index})
+
+
+def stream_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
+                 clock_delay: str = "0 seconds") -> DataFrame:
+    """Panes of a stream of windowed face-emotion rows that carry ``publish_time``."""
+    rows = windowed.withWatermark("publish_time", clock_delay).select(
+        "window_start", "window_end", "publish_time", *FACE_STRUCT_FIELDS
+    )
+
+    def run(key, batches, state):
+        window_start, emotion = key
+        fired: list = []
+        existing = state.get[0] if state.exists else None
+        clock = state.getCurrentWatermarkMs() / 1000.0
+        pane_state = None
+        window_end = None
+        if state.hasTimedOut:
+            pane_state = _load(existing, 0.0, float(lateness_seconds))
+            pane_state.advance(clock, fired)
+            window_end = pd.Timestamp(pane_state.end, unit="s")
+        else:
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                window_end = pdf["window_end"].iloc[0]
+                if pane_state is None:
+                    pane_state = _load(existing, pd.Timestamp(window_end).timestamp(), float(lateness_seconds))
+                pdf = pdf.sort_values("publish_time", kind="stable")
+                for r in pdf.to_dict("records"):
+                    face = {c: (None if pd.isna(r[c]) else r[c]) for c in FACE_STRUCT_FIELDS}
+                    face = {k: (v.item() if hasattr(v, "item") else v) for k, v in face.items()}
+                    pane_state.add(pd.Timestamp(r["publish_time"]).timestamp(), face, fired)
+            if pane_state is None:
+                return
+            pane_state.advance(clock, fired)
+        if pane_state.closed:
+            state.remove()
+        else:
+            state.update((_dump(pane_state),))
+            state.setTimeoutTimestamp(int(pane_state.next_timer() * 1000))
+        out = pane_rows(pane_state, fired, window_start, window_end, emotion)
+        if out:
+            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+
+    return rows.groupBy("window_start", "emotion").applyInPandasWithState(
+        run, PANE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def start_panes(windowed: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                lateness_seconds: int = ALLOWED_LATENESS_SECONDS):
+    """Append every fired pane to the Parquet table ``out_dir`` (exactly once via the checkpoint)."""
+    return (
+        stream_panes(windowed, lateness_seconds).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_dir)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

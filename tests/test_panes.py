@@ -51,3 +51,30 @@ def test_panes_sum_to_final_windows_on_the_topic(spark):
     final = topic.final_emotion_windows(spark, folder).select("window_start", "window_end", "emotion", "count")
     assert_same_rows(spark_rows(merged), spark_rows(final))
     assert panes.where(F.col("count") != F.size("faces")).count() == 0
+
+
+def test_stream_panes_match_batch_panes_for_closed_windows(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from facetally.operators import emotions as E
+    from facetally.operators.panes_job import emotion_window_panes
+    from facetally.streaming import topic as ST
+    from facetally.streaming.panes import start_panes
+    from facetally.streaming.runner import await_all
+    from tests.conftest import assert_same_rows, data_dir, spark_rows
+
+    folder = data_dir("sf0.001")
+    stream = ST.message_stream(spark, folder)
+    decoded = ST.with_decoded(stream).where(F.col("reason").isNull())
+    rows = E.with_window(E.face_emotions(E.confident_faces(decoded)))
+    out = os.path.join(scratch_dir, "panes")
+    await_all([start_panes(rows, out, os.path.join(scratch_dir, "chk"))])
+    streamed = spark.read.parquet(out)
+    assert streamed.count() > 0
+    batch = emotion_window_panes(E.with_window(E.face_emotions(E.confident_faces(
+        ST.with_decoded(spark.read.parquet(f"{folder}/face_messages.parquet")).where(F.col("reason").isNull())))))
+    closed = streamed.select("window_start", "emotion").distinct()
+    matched = batch.join(closed, ["window_start", "emotion"], "left_semi").select(*batch.columns)
+    assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(matched))

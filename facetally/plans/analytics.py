@@ -71,7 +71,7 @@ def lineitem_pair_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+# DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 COUNT_WORDS_SQL = """
 SELECT word, count(*) AS count

@@ -75,7 +75,7 @@ def sorted_confidences(spark: SparkSession, folder: str) -> DataFrame:
     return stats.sorted_values(I.face_values(image_table(spark, folder)), "face_detection_confidence")
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+# DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 _FACE_VALUES = "(SELECT unnest(faces_info, recursive := true) FROM image_faces)"
 

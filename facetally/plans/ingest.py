@@ -34,7 +34,7 @@ def ingest_uploaded_images(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+# DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 UPLOAD_RECORDS_SQL = """
 SELECT 'gs://' || bucket || '/' || name AS file_path, generation, epoch_us(event_time) / 1e6 AS upload_ts,

@@ -147,7 +147,7 @@ def window_total_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.window_total_lines(window_totals(spark, folder))
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+# DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 # Distinct messages with the first failing check as ``reason`` and the typed face fields.
 CLASSIFIED_MESSAGES_SQL = """

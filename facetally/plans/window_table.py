@@ -38,7 +38,7 @@ def window_bounds_text(spark: SparkSession, folder: str) -> DataFrame:
     return reports.window_bounds_text(stored_panes(spark, folder))
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the jobs above return.
+# DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 _LOCAL = "strftime(make_timestamp(({s} + 10800) * 1000000), '%Y-%m-%d %H:%M:%S') || '+03'"
 _C_LOCALE = "strftime({t}, '%a %b ') || lpad(strftime({t}, '%-d'), 2, ' ') || strftime({t}, ' %H:%M:%S %Y')"

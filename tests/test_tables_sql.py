@@ -1,4 +1,4 @@
-"""Image-table, window-table, ingest and analytics jobs against their reference SQL."""
+"""Image-table, window-table, ingest and analytics jobs against the DuckDB SQL stating their results."""
 
 import pytest
 

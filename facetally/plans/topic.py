@@ -100,41 +100,53 @@ def name_face_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the emotion-window job.
 
-    The stages after redelivery removal are counted in one aggregate over the decoded rows
-    (a face's likely and late emotions are counted with array expressions), so the topic is
-    scanned once for them; the window count needs its own grouping.
+    The topic is decoded once. Every distinct message becomes one row per likely emotion
+    (or one row without an emotion), carrying its message-level flags on its first row
+    only; a first aggregate per (window, emotion) and a second, global one then give all
+    stage counts, including the number of windows with an accepted row, in one pass.
     """
     raw = raw_messages(spark, folder)
     decoded = M.with_decoded(M.dedupe_messages(raw.select("message_id", "publish_time", "value")))
     valid = F.col("reason").isNull()
     confident = valid & (F.col("face_detection_confidence") >= F.lit(E.CONFIDENCE_THRESHOLD))
-    ts = E.ts_seconds("upload_ts")
-    start = E.window_start_seconds(ts)
-    deadline_us = (start + F.lit(E.WINDOW_SECONDS + E.ALLOWED_LATENESS_SECONDS)) * F.lit(1_000_000)
-    late_face = F.unix_micros("publish_time") >= deadline_us
-    likely = F.size(
-        F.filter(
-            F.array(*[F.col(f"{e}_likelihood") for e in E.EMOTIONS]),
-            lambda v: v >= F.lit(E.LIKELIHOOD_THRESHOLD),
-        )
+    emotions = F.filter(
+        F.array(*[F.struct(F.lit(e).alias("emotion"), F.col(f"{e}_likelihood").alias("likelihood")) for e in E.EMOTIONS]),
+        lambda x: x["likelihood"] >= F.lit(E.LIKELIHOOD_THRESHOLD),
+    )
+    slots = F.when(confident & (F.size(emotions) > 0), emotions).otherwise(
+        F.array(F.struct(F.lit(None).cast("string").alias("emotion"), F.lit(None).cast("long").alias("likelihood")))
+    )
+    rows = decoded.select(
+        valid.alias("valid"), F.coalesce(confident, F.lit(False)).alias("confident"),
+        "publish_time", E.ts_seconds("upload_ts").alias("ts_seconds"),
+        F.posexplode(slots).alias("slot", "e"),
+    )
+    start = E.window_start_seconds("ts_seconds")
+    late = F.unix_micros("publish_time") >= (start + F.lit(E.WINDOW_SECONDS + E.ALLOWED_LATENESS_SECONDS)) * F.lit(1_000_000)
+    first = F.col("slot") == 0
+    has_emotion = F.col("e.emotion").isNotNull()
+    per_window = rows.groupBy(F.when(has_emotion, start).alias("window"), F.col("e.emotion").alias("emotion")).agg(
+        F.count_if(first).alias("messages"),
+        F.count_if(first & ~F.col("valid")).alias("rejected"),
+        F.count_if(first & F.col("valid")).alias("decoded"),
+        F.count_if(first & F.col("confident")).alias("confident"),
+        F.count_if(has_emotion).alias("face_emotions"),
+        F.count_if(has_emotion & late).alias("late"),
+        F.count_if(has_emotion & ~late).alias("accepted"),
     )
-    per_stage = decoded.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum((~valid).cast("long")).alias("rejected"),
-        F.sum(valid.cast("long")).alias("decoded"),
-        F.sum(F.when(confident, 1).otherwise(0)).cast("long").alias("confident"),
-        F.sum(F.when(confident, likely).otherwise(0)).cast("long").alias("face_emotions"),
-        F.sum(F.when(confident & late_face, likely).otherwise(0)).cast("long").alias("late"),
+    per_stage = per_window.agg(
+        *[F.sum(c).alias(c) for c in ["messages", "rejected", "decoded", "confident", "face_emotions", "late"]],
+        F.count_if(F.col("accepted") > 0).alias("windows"),
     )
     delivered = raw.agg(F.count(F.lit(1)).alias("delivered"))
-    windows = final_emotion_windows(spark, folder).agg(F.count(F.lit(1)).alias("windows"))
 
     def as_rows(df: DataFrame) -> DataFrame:
         return df.select(
-            F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in df.columns]))
+            F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("rows"))
+                               for c in df.columns]))
         )
 
-    return as_rows(delivered).unionByName(as_rows(per_stage)).unionByName(as_rows(windows))
+    return as_rows(delivered).unionByName(as_rows(per_stage))
 
 
 def message_window_detail_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,6 @@ REQUIRED_FIELDS = ("face_detection_confidence",) + LIKELIHOOD_FIELDS + ("file_pa
 # Reasons a message is quarantined, in the order they are checked.
 REJECT_REASONS = ("invalid_utf8", "invalid_json", "missing_field", "bad_type")
 
-_INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
@@ -39,6 +37,11 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 
 _FIELDS_AS_VARIANTS = "struct<" + ",".join(f"{f}:variant" for f in REQUIRED_FIELDS) + ">"
+_FIELDS_TYPED = (
+    "struct<face_detection_confidence:double,"
+    + ",".join(f"{f}:bigint" for f in LIKELIHOOD_FIELDS)
+    + ",file_path:string,upload_ts:double>"
+)
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -49,28 +52,31 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     likelihoods that are JSON integers from 0 to 5. Other keys are ignored. The face fields
     are null for invalid messages.
 
-    The text is parsed once into a struct of VARIANT fields (null unless the text is a JSON
-    object); each field's JSON type then comes from ``schema_of_variant`` on that small value:
-    'BIGINT' for an integer, 'DECIMAL(2,1)' for ``3.0``, 'STRING' for a quoted number,
-    'VOID' for a JSON null and SQL null for an absent key.
+    The text is parsed once into a VARIANT. Two casts of it follow: to a struct of VARIANT
+    fields, whose ``schema_of_variant`` gives each field's JSON type ('BIGINT' for an
+    integer, 'DECIMAL(2,1)' for ``3.0``, 'STRING' for a quoted number, 'VOID' for a JSON null,
+    SQL null for an absent key), and to the typed struct that supplies the values.
     """
     text = F.col(value_col).cast("string")
     utf8 = F.is_valid_utf8(text)
     # The parser stops after the first value; wrapping the text in brackets and counting
     # elements rejects trailing content such as '{...} x' or two objects.
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    fields = F.when(utf8 & single, F.try_variant_get(F.try_parse_json(text), "$", _FIELDS_AS_VARIANTS))
+    doc = F.when(utf8 & single, F.try_parse_json(text))
     # The parse is produced by a one-row generator: filters on the outcome (such as
     # ``reason IS NULL``) cannot be pushed below a generator's output, so every message is
     # parsed exactly once however the result is used.
-    parsed = messages.select(
-        "*", F.inline(F.array(F.struct(utf8.alias("_utf8"), fields.alias("_f"))))
-    )
+    parsed = messages.select("*", F.inline(F.array(F.struct(utf8.alias("_utf8"), doc.alias("_doc")))))
+    fields = F.try_variant_get("_doc", "$", _FIELDS_AS_VARIANTS)
     # The field types also come from a generator, so a pushed-down filter on the outcome
     # references them instead of recomputing them.
     types = parsed.select(
         "*",
-        F.inline(F.array(F.struct(*[F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}") for f in REQUIRED_FIELDS]))),
+        F.inline(F.array(F.struct(
+            fields.isNull().alias("_not_object"),
+            F.try_variant_get("_doc", "$", _FIELDS_TYPED).alias("_v"),
+            *[F.schema_of_variant(fields[f]).alias(f"_t_{f}") for f in REQUIRED_FIELDS],
+        ))),
     )
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
@@ -78,30 +84,21 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         missing = missing | t.isNull() | (t == "VOID")
     bad = F.lit(False)
     for f in NUMBER_FIELDS:
-        bad = bad | ~F.col(f"_t_{f}").rlike(_NUMBER_TYPES)
+        t = F.col(f"_t_{f}")
+        bad = bad | ~(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"))
     for f in STRING_FIELDS:
         bad = bad | (F.col(f"_t_{f}") != "STRING")
     for f in LIKELIHOOD_FIELDS:
-        v = F.variant_get(F.col("_f")[f], "$", "bigint")
-        bad = bad | ~F.col(f"_t_{f}").rlike(_INTEGER_TYPES) | ~v.between(0, 5)
+        bad = bad | (F.col(f"_t_{f}") != "BIGINT") | ~F.col(f"_v.{f}").between(0, 5)
     reason = (
         F.when(~F.col("_utf8"), "invalid_utf8")
-        .when(F.col("_f").isNull(), "invalid_json")
+        .when(F.col("_not_object"), "invalid_json")
         .when(missing, "missing_field")
         .when(bad, "bad_type")
     )
     checked = types.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-
-    def value(f: str, type_: str):
-        return F.when(ok, F.variant_get(F.col("_f")[f], "$", type_)).alias(f)
-
-    typed = [
-        value("face_detection_confidence", "double"),
-        *[value(f, "bigint") for f in LIKELIHOOD_FIELDS],
-        value("file_path", "string"),
-        value("upload_ts", "double"),
-    ]
+    typed = [F.when(ok, F.col(f"_v.{f}")).alias(f) for f in REQUIRED_FIELDS]
     return checked.select(*messages.columns, "reason", *typed)
 
 

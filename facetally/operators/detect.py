@@ -60,4 +60,42 @@ def detect_faces(images: DataFrame, detector_factory: Callable[[], Detector], ba
                     errors = [f"{type(exc).__name__}: {exc}"] * len(paths)
                 yield pd.DataFrame({"file_path": paths, "faces": found, "error": errors})
 
-    return images.select("file_path", *(["content"] if has_content else [])).mapInPandas(run, DETECTION_SCHEMA)
+    passthrough = [c for c in ("upload_ts",) if c in images.columns]
+    schema = DETECTION_SCHEMA + "".join(f", {c} double" for c in passthrough)
+
+    def run_with_passthrough(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            extra = pdf[passthrough].reset_index(drop=True)
+            for out in run([pdf]):
+                n = len(out)
+                yield pd.concat([out.reset_index(drop=True), extra.iloc[:n].reset_index(drop=True)], axis=1)
+                extra = extra.iloc[n:]
+
+    cols = ["file_path", *(["content"] if has_content else []), *passthrough]
+    return images.select(*cols).mapInPandas(run_with_passthrough if passthrough else run, schema)
+
+
+def uploads_from_files(images: DataFrame, stamp_now: bool = False) -> DataFrame:
+    """One upload record per image file: its URI and an upload time shared by all its faces.
+
+    The upload time defaults to the file's modification time, which stays the same when a
+    file is processed again; ``stamp_now`` uses the time the job runs instead.
+    """
+    ts = F.current_timestamp() if stamp_now else F.col("modification_time")
+    return images.withColumn("upload_ts", F.unix_micros(ts) / F.lit(1_000_000.0))
+
+
+def image_rows_from_detections(detections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(image rows, failures) from :func:`detect_faces` output that carries ``upload_ts``.
+
+    Images whose detection raised are failures, never images without faces. Faces keep the
+    detector's order, with the confidence rounded to 4 places (ties to even).
+    """
+    from facetally.operators.ingest import normalize_faces
+
+    ok = detections.where(F.col("error").isNull())
+    faces = normalize_faces(F.coalesce("faces", F.array().cast(f"array<{DETECTED_FACE.simpleString()}>")))
+    rows = ok.select("file_path", F.size(faces).cast("long").alias("faces_number"), "upload_ts",
+                     faces.alias("faces_info"))
+    failures = detections.where(F.col("error").isNotNull()).select("file_path", "upload_ts", "error")
+    return rows, failures

@@ -42,3 +42,25 @@ def run_ingest(spark: SparkSession, folder: str, out_dir: str, batch_id: int = 0
         read_table(spark, folder, "upload_notices"), read_table(spark, folder, "detector_results"), out_dir, batch_id
     )
     return out_dir
+
+
+def ingest_image_files(spark: SparkSession, path: str, detector_factory, out_dir: str, batch_id: int = 0,
+                       read_content: bool = True) -> str:
+    """Run the detector over the image files under ``path`` and write image rows, face
+    messages and failures under ``out_dir`` as batch ``batch_id``."""
+    from facetally.operators.detect import image_files
+    from facetally.streaming.images import write_image_batch
+
+    write_image_batch(image_files(spark, path, read_content=read_content), detector_factory, out_dir, batch_id,
+                      read_content)
+    return out_dir
+
+
+def count_words_in_files(spark: SparkSession, path: str, out_dir: str | None = None):
+    """Word counts over text files (one row per line); with ``out_dir``, also write 'word: count' lines."""
+    from facetally.operators import text
+
+    counts = text.count_words(spark.read.text(path), "value")
+    if out_dir:
+        write_text_lines(text.word_count_lines(counts), out_dir)
+    return counts

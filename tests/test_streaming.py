@@ -167,3 +167,61 @@ def test_detector_runs_once_per_task_in_batches(spark, scratch_dir):
     assert rows["one.jpg"].faces[0].detection_confidence == 0.1 and rows["one.jpg"].error is None
     assert rows["two.jpg"].faces[0].detection_confidence == 0.2
     assert rows["broken.jpg"].faces is None and "cannot decode" in rows["broken.jpg"].error
+
+
+def _stub_detector_factory():
+    # A made-up detector: one face per image whose confidence encodes the file size.
+    def detector(paths, contents):
+        if any("broken" in p for p in paths):
+            raise ValueError("cannot decode image")
+        return [[{"detection_confidence": len(c) / 100.0 + 0.00004, "joy_likelihood": 4, "surprise_likelihood": 1,
+                  "anger_likelihood": 1, "sorrow_likelihood": 3}] if len(c) else [] for c in contents]
+    return detector
+
+
+def test_image_files_stream_to_rows_messages_and_failures(spark, scratch_dir):
+    from facetally.streaming.images import image_file_stream, start_image_ingest
+    from facetally.streaming.ingest import read_ingested
+
+    images = os.path.join(scratch_dir, "bucket")
+    os.makedirs(images)
+    for name, size in [("one.jpg", 50), ("two.jpg", 80)]:
+        with open(os.path.join(images, name), "wb") as fh:
+            fh.write(b"\x01" * size)
+    out = os.path.join(scratch_dir, "out")
+
+    def run():
+        files = image_file_stream(spark, images, max_files_per_trigger=1)
+        await_all([start_image_ingest(files, _stub_detector_factory, out, os.path.join(scratch_dir, "chk"))])
+
+    run()
+    with open(os.path.join(images, "broken.jpg"), "wb") as fh:
+        fh.write(b"\x02" * 10)
+    run()
+    rows = {os.path.basename(r.file_path): r for r in read_ingested(spark, out, "images").collect()}
+    assert set(rows) == {"one.jpg", "two.jpg"}
+    assert rows["one.jpg"].faces_number == 1 and rows["one.jpg"].faces_info[0].face_detection_confidence == 0.5
+    messages = [json.loads(bytes(r.value)) for r in read_ingested(spark, out, "messages").collect()]
+    assert sorted(m["face_detection_confidence"] for m in messages) == [0.5, 0.8]
+    failures = read_ingested(spark, out, "failures").collect()
+    assert [os.path.basename(r.file_path) for r in failures] == ["broken.jpg"]
+
+
+def test_batch_image_ingest_and_word_count_files(spark, scratch_dir):
+    images = os.path.join(scratch_dir, "imgs")
+    os.makedirs(images)
+    with open(os.path.join(images, "a.jpg"), "wb") as fh:
+        fh.write(b"\x01" * 30)
+    out = os.path.join(scratch_dir, "ingest")
+    outputs.ingest_image_files(spark, images, _stub_detector_factory, out, batch_id=1)
+    outputs.ingest_image_files(spark, images, _stub_detector_factory, out, batch_id=1)
+    assert stream_ingest.read_ingested(spark, out, "images").count() == 1
+    text_dir = os.path.join(scratch_dir, "text")
+    os.makedirs(text_dir)
+    with open(os.path.join(text_dir, "f.txt"), "w") as fh:
+        fh.write("The the don't\n\ncafé\n")
+    lines_dir = os.path.join(scratch_dir, "lines")
+    counts = {r.word: r["count"] for r in outputs.count_words_in_files(spark, text_dir, lines_dir).collect()}
+    assert counts == {"The": 1, "the": 1, "don't": 1, "caf": 1}
+    assert sorted(spark.read.text(lines_dir).collect()) == sorted(
+        spark.createDataFrame([("The: 1",), ("the: 1",), ("don't: 1",), ("caf: 1",)], "value string").collect())

@@ -1,10 +1,11 @@
 """Emotion-window panes in batch: the trigger's early, on-time, late and final output.
 
-Each (window, emotion) group's accepted rows are replayed in publish-time order through
-:class:`facetally.operators.pane_rule.PaneState`. The groups are independent, so Spark
-shuffles the rows by group and runs the rule per group with ``applyInPandas``; within a group
-the replay needs the rows in time order. The streaming form keeps only the pending rows per
-group between micro-batches (see ``facetally.streaming.panes``).
+Each (window, emotion) group's rows are replayed in publish-time order through
+:class:`facetally.operators.pane_rule.PaneState`. Rows are hash-partitioned by group and
+sorted within each partition by group and publish time; ``mapInPandas`` then streams through
+the sorted Arrow batches keeping only the current group's pending rows, so memory stays
+bounded even when one window holds a large share of all rows. The streaming form keeps the
+same pending rows per group between micro-batches (see ``facetally.streaming.panes``).
 """
 
 from __future__ import annotations
@@ -46,17 +47,34 @@ def emotion_window_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LA
         (F.unix_micros("window_end") / F.lit(1e6)).alias("_end"),
         *FACE_STRUCT_FIELDS,
     )
+    ordered = rows.repartition("window_start", "emotion").sortWithinPartitions(
+        "window_start", "emotion", "_publish", "face_detection_confidence", "likelihood", "file_path", "ts_seconds"
+    )
+    columns = ["window_start", "window_end", "emotion", "pane_index", "pane_timing", "count", "faces"]
+
+    def run(batches):
+        key, state, fired, bounds = None, None, [], None
+        for pdf in batches:
+            out = []
+            for r in pdf.to_dict("records"):
+                k = (r["window_start"], r["emotion"])
+                if k != key:
+                    if state is not None:
+                        state.advance(float("inf"), fired)
+                        out += pane_rows(state, fired, *bounds)
+                    key, fired = k, []
+                    state = PaneState(end=float(r["_end"]), lateness=float(lateness_seconds))
+                    bounds = (r["window_start"], r["window_end"], r["emotion"])
+                state.add(float(r["_publish"]), _face(r), fired)
+                if fired:
+                    out += pane_rows(state, fired, *bounds)
+                    fired = []
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if state is not None:
+            state.advance(float("inf"), fired)
+            rest = pane_rows(state, fired, *bounds)
+            if rest:
+                yield pd.DataFrame(rest, columns=columns)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_publish", "face_detection_confidence", "file_path", "ts_seconds"], kind="stable")
-        first = pdf.iloc[0]
-        state = PaneState(end=float(first["_end"]), lateness=float(lateness_seconds))
-        fired: list = []
-        for r in pdf.to_dict("records"):
-            state.add(float(r["_publish"]), _face(r), fired)
-        state.advance(float("inf"), fired)
-        out = pane_rows(state, fired, first["window_start"], first["window_end"], first["emotion"])
-        return pd.DataFrame(out, columns=["window_start", "window_end", "emotion", "pane_index", "pane_timing",
-                                          "count", "faces"])
-
-    return rows.groupBy("window_start", "emotion").applyInPandas(run, PANE_SCHEMA)
+    return ordered.mapInPandas(run, PANE_SCHEMA)

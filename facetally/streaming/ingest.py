@@ -25,6 +25,10 @@ from facetally.sources.tables import read_stream
 # How late (in creation time) a notice, or a redelivery of it, may still arrive.
 NOTICE_DELAY = "2 hours"
 
+# Largest clock difference allowed between the storage service and the detector: a response
+# is never taken to precede the creation of its object by more than this.
+RESPONSE_SKEW_SECONDS = 3600
+
 REQUIRED_IMAGE_COLUMNS = ("file_path", "faces_number", "upload_ts", "faces_info")
 
 
@@ -32,9 +36,26 @@ def notice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return read_stream(spark, folder, "upload_notices", UPLOAD_NOTICE, max_files_per_trigger)
 
 
-def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, batch_id: int) -> None:
+def responses_since(results: DataFrame, notices: DataFrame, skew_seconds: int = RESPONSE_SKEW_SECONDS) -> DataFrame:
+    """Detector responses that can belong to this batch of notices.
+
+    A detector call returns after its object was created, so responses called before the
+    batch's earliest creation time (less the allowed clock skew) are skipped. Responses are
+    appended in call order, so this filter lets the Parquet reader skip old row groups
+    instead of scanning the whole response table for every micro-batch.
+    """
+    earliest = notices.agg(F.min("event_time")).first()[0]
+    if earliest is None:
+        return results.limit(0)
+    since = F.lit(earliest) - F.make_dt_interval(secs=F.lit(skew_seconds))
+    return results.where(F.col("called_at") >= since)
+
+
+def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, batch_id: int,
+                       skew_seconds: int = RESPONSE_SKEW_SECONDS) -> None:
     """Ingest one batch of notices: image rows, face messages and quarantine, idempotently."""
-    annotated = G.annotate_images(G.upload_records(notices), results).persist()
+    relevant = responses_since(results, notices, skew_seconds)
+    annotated = G.annotate_images(G.upload_records(notices), relevant).persist()
     try:
         rows = G.image_rows(annotated)
         check_required(rows, REQUIRED_IMAGE_COLUMNS)

@@ -68,7 +68,7 @@ FROM (SELECT DISTINCT window_start, window_end FROM emotion_panes) b
 
 PANE_TOTALS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM emotion_panes),
-t AS (SELECT window_start, window_end, emotion, count(*) AS panes, sum(count) AS count
+t AS (SELECT window_start, window_end, emotion, count(*) AS panes, CAST(sum(count) AS BIGINT) AS count
       FROM d GROUP BY ALL),
 f AS (SELECT window_start, window_end, emotion,
              list(x ORDER BY x.face_detection_confidence NULLS FIRST, x.likelihood NULLS FIRST,

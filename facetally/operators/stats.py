@@ -8,12 +8,59 @@ many columns is one unpivot and one aggregation: a single scan and a single shuf
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nullif_zero_sd(expr: Column, sd: Column) -> Column:
-    return F.when(sd != 0, expr)
+def _join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null-safe equality (a null group is a group), keeping the left keys."""
+    renamed = right.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)], F.lit(True))
+    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
+
+
+def exact_median(df: DataFrame, value: str, group_by=()) -> DataFrame:
+    """The true median of ``value`` per group, computed without gathering a group in one task.
+
+    Values are first counted per (group, distinct value). That table is range-partitioned by
+    (group, value), so one large group is split over many tasks by value; each task sums its
+    counts in value order, the per-task totals (one row per task and group) give each task's
+    starting rank, and the rows holding the middle rank or ranks give the median (the mean of
+    the two middle values for an even count). Nulls are ignored; a group without values gets
+    no row. Memory per task is bounded by its range partition, not by the group.
+    """
+    keys = list(group_by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_cum",
+        F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    totals = local.groupBy("_pid", *keys).agg(F.sum("_c").alias("_ptotal"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *keys,
+        F.coalesce(F.sum("_ptotal").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_ptotal").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    joined = _join_on_keys(local, offsets, ["_pid", *keys])
+    ranked = joined.select(
+        *keys, F.col(value).alias("_v"), (F.col("_offset") + F.col("_cum")).alias("_hi"), "_c", "_n",
+    )
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.ceil((F.col("_n") + 1) / 2)
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_hi") - F.col("_c") < rank) & (rank <= F.col("_hi"))
+
+    middle = ranked.where(holds(lo_rank) | holds(hi_rank))
+    return middle.groupBy(*keys).agg(
+        ((F.max(F.when(holds(lo_rank), F.col("_v").cast("double"))) + F.max(F.when(holds(hi_rank), F.col("_v").cast("double"))))
+         / F.lit(2.0)).alias("median")
+    )
 
 
 def column_profile(
@@ -22,8 +69,8 @@ def column_profile(
     """count, mean, median, stddev (population) and kurtosis (Pearson) per column and group.
 
     Nulls are ignored. Kurtosis is null when the deviation is 0; all but ``count`` are null
-    when there are no values. ``median`` is exact (``F.median``); for groups too large to sort
-    exactly, see :func:`facetally.operators.emotions.approx_confidence_quantiles`.
+    when there are no values. ``median`` is exact and distributed (:func:`exact_median`);
+    the other statistics are combined map-side in one aggregate.
     """
     group_by = list(group_by)
     long = df.select(
@@ -41,13 +88,13 @@ def column_profile(
     agg = long.groupBy(*group_by, column_name).agg(
         F.count("_x").alias("count"),
         F.avg("_x").alias("mean"),
-        F.median("_x").alias("median"),
         sd.alias("stddev"),
         F.kurtosis("_x").alias("_excess"),
     )
-    return agg.select(
-        *group_by,
-        column_name,
+    keys = [*group_by, column_name]
+    joined = _join_on_keys(agg, exact_median(long, "_x", keys), keys, "left")
+    return joined.select(
+        *keys,
         "count",
         "mean",
         "median",

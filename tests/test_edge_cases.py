@@ -175,3 +175,20 @@ def test_cogroup_keeps_exact_keys_and_empty_lists(spark):
         "Amy ": (["x@y"], []),
         None: (["n@n"], ["000"]),
     }
+
+
+def test_exact_median_matches_brute_force_with_a_hot_group(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(5001)]
+    rows += [("even", float(v)) for v in (4, 1, 3, 2)] + [("one", 9.5), ("nulls", None), (None, 2.0), (None, 4.0)]
+    rows += [("hot", None)] * 3
+    df = spark.createDataFrame(rows, "g string, v double").repartition(13)
+    got = {r.g: r.median for r in stats.exact_median(df, "v", ["g"]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}

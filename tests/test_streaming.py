@@ -225,3 +225,16 @@ def test_batch_image_ingest_and_word_count_files(spark, scratch_dir):
     assert counts == {"The": 1, "the": 1, "don't": 1, "caf": 1}
     assert sorted(spark.read.text(lines_dir).collect()) == sorted(
         spark.createDataFrame([("The: 1",), ("the: 1",), ("don't: 1",), ("caf: 1",)], "value string").collect())
+
+
+def test_counts_only_stream_matches_batch_counts(spark, scratch_dir):
+    from facetally.operators import emotions as E
+
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch_dir, "counts")
+    stream = stream_topic.message_stream(spark, folder)
+    await_all([stream_topic.start_emotion_windows(stream, out, f"{out}/chk", with_faces=False)])
+    got = stream_topic.read_emotion_windows(spark, out)
+    assert got.columns == ["window_start", "window_end", "emotion", "count"]
+    expected = E.emotion_window_counts(E.accepted_rows(topic.windowed_face_emotions(spark, folder)))
+    assert_same_rows(spark_rows(got), spark_rows(expected))

@@ -64,3 +64,14 @@ def count_words_in_files(spark: SparkSession, path: str, out_dir: str | None = N
     if out_dir:
         write_text_lines(text.word_count_lines(counts), out_dir)
     return counts
+
+
+def load_likelihood_names(spark: SparkSession, out_dir: str) -> str:
+    """Write the likelihood lookup (0 UNKNOWN to 5 VERY_LIKELY) as a Parquet table.
+
+    The table is replaced, not appended to, so loading it again never duplicates its rows.
+    """
+    from facetally.operators.lookups import likelihood_names_rows
+
+    likelihood_names_rows(spark).coalesce(1).write.mode("overwrite").parquet(out_dir)
+    return out_dir

@@ -192,3 +192,15 @@ def test_exact_median_matches_brute_force_with_a_hot_group(spark):
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+
+
+def test_loading_the_lookup_twice_keeps_six_rows(spark, scratch_dir):
+    import os
+
+    from facetally.plans import outputs
+
+    out = os.path.join(scratch_dir, "names")
+    outputs.load_likelihood_names(spark, out)
+    outputs.load_likelihood_names(spark, out)
+    rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert rows == [(0, "UNKNOWN"), (1, "VERY_UNLIKELY"), (2, "UNLIKELY"), (3, "POSSIBLE"), (4, "LIKELY"), (5, "VERY_LIKELY")]

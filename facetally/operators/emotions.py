@@ -55,20 +55,17 @@ def face_emotions(
             for e in emotions
         ]
     )
+    # An existing event_time column is carried as is, so a stream's watermark on it survives.
+    carried = ["event_time"] if "event_time" in faces.columns else []
     rows = faces.select(
         *kept,
+        *carried,
         "face_detection_confidence",
         "file_path",
         ts_seconds("upload_ts").alias("ts_seconds"),
         F.inline(pairs),
     ).where(F.col("likelihood") >= F.lit(int(likelihood_threshold)))
-    # An existing event_time column is kept as is, so a stream's watermark on it survives.
-    event_time = "event_time" if "event_time" in faces.columns else F.timestamp_seconds("ts_seconds").alias("event_time")
-    if "event_time" in faces.columns:
-        rows = faces.select(
-            *kept, "event_time", "face_detection_confidence", "file_path",
-            ts_seconds("upload_ts").alias("ts_seconds"), F.inline(pairs),
-        ).where(F.col("likelihood") >= F.lit(int(likelihood_threshold)))
+    event_time = "event_time" if carried else F.timestamp_seconds("ts_seconds").alias("event_time")
     return rows.select(
         *kept[:1],
         "emotion",

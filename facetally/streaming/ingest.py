@@ -44,10 +44,11 @@ def responses_since(results: DataFrame, notices: DataFrame, skew_seconds: int =
     appended in call order, so this filter lets the Parquet reader skip old row groups
     instead of scanning the whole response table for every micro-batch.
     """
-    earliest = notices.agg(F.min("event_time")).first()[0]
-    if earliest is None:
+    earliest_us = notices.agg(F.min(F.unix_micros("event_time"))).first()[0]
+    if earliest_us is None:
         return results.limit(0)
-    since = F.lit(earliest) - F.make_dt_interval(secs=F.lit(skew_seconds))
+    # A constant timestamp, folded before planning, so the filter reaches the Parquet scan.
+    since = F.timestamp_micros(F.lit(int(earliest_us) - int(skew_seconds) * 1_000_000))
     return results.where(F.col("called_at") >= since)
 
 

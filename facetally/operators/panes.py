@@ -7,25 +7,51 @@ repeats a whole row; rows equal in every column are therefore one pane.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetally.operators.emotions import CONFIDENCE_THRESHOLD, LIKELIHOOD_THRESHOLD, WINDOW_SECONDS
 
 
+def sort_faces(faces: Column) -> Column:
+    """Faces ordered by confidence, likelihood, file path (code points) and time, nulls first.
+
+    The face struct holds ``emotion`` second, so the array is sorted on an explicit key
+    (emotion last, as a tie-break) rather than on the struct itself.
+    """
+    keyed = F.transform(
+        faces,
+        lambda f: F.struct(
+            f["face_detection_confidence"].alias("c"), f["likelihood"].alias("l"), f["file_path"].alias("p"),
+            f["ts_seconds"].alias("t"), f["emotion"].alias("e"), f.alias("face"),
+        ),
+    )
+    return F.transform(F.sort_array(keyed), lambda k: k["face"])
+
+
 def distinct_panes(panes: DataFrame) -> DataFrame:
     return panes.dropDuplicates()
 
 
 def pane_totals(panes: DataFrame) -> DataFrame:
     """One total per window and emotion over its distinct panes: pane count, summed count
-    and all faces sorted (nulls first)."""
-    merged = distinct_panes(panes).groupBy("window_start", "window_end", "emotion").agg(
-        F.count(F.lit(1)).alias("panes"),
-        F.sum("count").alias("count"),
-        F.sort_array(F.flatten(F.collect_list("faces"))).alias("faces"),
+    and all faces sorted (nulls first).
+
+    Retried writes are removed inside the grouping: the distinct (count, faces) pairs of a
+    window are gathered with ``collect_set``, which already drops copies map-side, so the
+    table is shuffled once, by window and emotion.
+    """
+    merged = panes.groupBy("window_start", "window_end", "emotion").agg(
+        F.collect_set(F.struct("count", "faces")).alias("_panes")
+    )
+    return merged.select(
+        "window_start",
+        "window_end",
+        "emotion",
+        F.size("_panes").cast("long").alias("panes"),
+        F.aggregate("_panes", F.lit(0).cast("long"), lambda acc, x: acc + x["count"]).alias("count"),
+        sort_faces(F.flatten(F.transform("_panes", lambda x: x["faces"]))).alias("faces"),
     )
-    return merged
 
 
 def pane_consistency(

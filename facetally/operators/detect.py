@@ -9,14 +9,21 @@ without faces.
 
 from __future__ import annotations
 
+import sys
+
 from typing import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetally.schemas import DETECTED_FACE
 
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DETECTION_SCHEMA = (
     "file_path string, faces array<" + DETECTED_FACE.simpleString() + ">, error string"
 )

@@ -17,8 +17,15 @@ micro-batches) and the batch form (the whole group at once) share the rule.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARLY_COUNT = 5
 EARLY_DELAY = 10.0
 LATE_COUNT = 2

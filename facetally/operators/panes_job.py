@@ -10,13 +10,20 @@ same pending rows per group between micro-batches (see ``facetally.streaming.pan
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetally.operators.emotions import ALLOWED_LATENESS_SECONDS, FACE_STRUCT_FIELDS
 from facetally.operators.pane_rule import PaneState
 
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PANE_SCHEMA = (
     "window_start timestamp, window_end timestamp, emotion string, pane_index bigint, pane_timing string, "
     "count bigint, faces array<struct<face_detection_confidence:double,emotion:string,likelihood:bigint,"

@@ -10,9 +10,12 @@ arrives. A key's state is removed after its final pane.
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -21,6 +24,10 @@ from facetally.operators.emotions import ALLOWED_LATENESS_SECONDS, FACE_STRUCT_F
 from facetally.operators.pane_rule import PaneState
 from facetally.operators.panes_job import PANE_SCHEMA, pane_rows
 
+# Functions of this module run inside Python workers; ship them by value so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = "state string"
 OUTPUT_COLUMNS = ["window_start", "window_end", "emotion", "pane_index", "pane_timing", "count", "faces"]
 

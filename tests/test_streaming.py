@@ -238,3 +238,20 @@ def test_counts_only_stream_matches_batch_counts(spark, scratch_dir):
     assert got.columns == ["window_start", "window_end", "emotion", "count"]
     expected = E.emotion_window_counts(E.accepted_rows(topic.windowed_face_emotions(spark, folder)))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_output_jobs_write_what_their_queries_return(spark, scratch_dir):
+    from facetally.plans import analytics, image_table
+
+    folder = data_dir("sf0.001")
+    lines = outputs.write_word_count_lines(spark, folder, os.path.join(scratch_dir, "words"))
+    assert_same_rows(spark_rows(spark.read.text(lines)), spark_rows(analytics.word_count_lines(spark, folder)))
+    totals = outputs.write_window_total_lines(spark, folder, os.path.join(scratch_dir, "totals"))
+    assert_same_rows(spark_rows(spark.read.text(totals)), spark_rows(topic.window_total_lines(spark, folder)))
+    rejects = outputs.write_face_message_rejects(spark, folder, os.path.join(scratch_dir, "rejects"))
+    assert_same_rows(spark_rows(spark.read.parquet(rejects)), spark_rows(topic.face_message_rejects(spark, folder)))
+    published = outputs.publish_face_messages(spark, folder, os.path.join(scratch_dir, "topic"))
+    parsed = [json.loads(r.value) for r in spark.read.text(published).collect()]
+    assert len(parsed) == image_table.faces_from_image_rows(spark, folder).count()
+    assert all(set(d) <= {"face_detection_confidence", "joy_likelihood", "surprise_likelihood", "anger_likelihood",
+                          "sorrow_likelihood", "file_path", "upload_ts"} for d in parsed)

@@ -204,3 +204,25 @@ def test_loading_the_lookup_twice_keeps_six_rows(spark, scratch_dir):
     outputs.load_likelihood_names(spark, out)
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert rows == [(0, "UNKNOWN"), (1, "VERY_UNLIKELY"), (2, "UNLIKELY"), (3, "POSSIBLE"), (4, "LIKELY"), (5, "VERY_LIKELY")]
+
+
+def test_kafka_records_round_trip_to_topic_rows(spark):
+    from facetally.sinks.kafka import to_kafka_records
+    from facetally.sources.kafka import from_kafka_records
+
+    # Made-up messages shaped as the ingest publishes them.
+    messages = spark.createDataFrame(
+        [(b'{"face_detection_confidence": 0.9}', "storage", 17, "bucket-a"), (b"{}", "manual-replay", 18, None)],
+        "value binary, source string, message_id long, bucket string",
+    )
+    records = to_kafka_records(messages, key_col="bucket").select(
+        F.encode(F.col("key"), "UTF-8").alias("key"), "value", "headers",
+        F.lit(dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)).alias("timestamp"),
+        F.lit("faces").alias("topic"), F.lit(0).alias("partition"), F.lit(5).cast("long").alias("offset"),
+    )
+    rows = sorted(from_kafka_records(records).collect(), key=lambda r: r.message_id)
+    assert [(r.message_id, r.source, r.ordering_key, bytes(r.value)) for r in rows] == [
+        (17, "storage", "bucket-a", b'{"face_detection_confidence": 0.9}'),
+        (18, "manual-replay", "", b"{}"),
+    ]
+    assert rows[0].publish_time.replace(tzinfo=dt.timezone.utc) == dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)

@@ -1,5 +1,6 @@
 """Jobs whose result is not fixed by SQL, checked against brute force or a round trip."""
 
+import datetime as dt
 import json
 import math
 
@@ -64,3 +65,26 @@ def test_lookup_fallback_join_equals_shipped_map(spark):
     rows = topic.face_emotions(spark, folder)
     assert_same_rows(spark_rows(lookups.name_likelihoods(rows, names, max_codes=1)),
                      spark_rows(lookups.name_likelihoods(rows, names)))
+
+
+def test_window_size_and_offset_parameters(spark):
+    from collections import Counter
+
+    folder = data_dir("sf0.001")
+    rows = topic.face_emotions(spark, folder).select("emotion", "ts_seconds").collect()
+    size, offset = 60, 15
+    expected = Counter((r.ts_seconds - (r.ts_seconds - offset) % size, r.emotion) for r in rows)
+    got = topic.emotion_window_counts(spark, folder, window_seconds=size, offset_seconds=offset).collect()
+    as_seconds = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.emotion): r
+                  for r in got}
+    assert {k: r["count"] for k, r in as_seconds.items()} == dict(expected)
+    assert all((r.window_end - r.window_start).total_seconds() == size for r in got)
+
+
+def test_confidence_threshold_parameter(spark):
+    folder = data_dir("sf0.001")
+    decoded = topic.decode_face_messages(spark, folder).collect()
+    for threshold in (0.5, 0.7, 0.9):
+        expected = sorted(r.message_id for r in decoded if r.face_detection_confidence >= threshold)
+        got = sorted(r.message_id for r in topic.confident_faces(spark, folder, threshold).collect())
+        assert got == expected

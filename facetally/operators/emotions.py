@@ -30,10 +30,18 @@ def confident_faces(faces: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -
     return faces.where(F.col("face_detection_confidence") >= F.lit(float(threshold)))
 
 
+# Largest magnitude of epoch seconds whose microseconds still fit in a timestamp.
+MAX_EPOCH_SECONDS = 9_000_000_000_000
+
+
 def ts_seconds(upload_ts="upload_ts") -> Column:
-    """Upload time truncated toward zero to whole epoch seconds."""
+    """Upload time truncated toward zero to whole epoch seconds.
+
+    A time too far from the epoch to be a timestamp gives null instead of failing the job,
+    so one absurd but well-formed message cannot stop a stream.
+    """
     col = F.col(upload_ts) if isinstance(upload_ts, str) else upload_ts
-    return col.cast("long")
+    return F.when(F.abs(col) < F.lit(float(MAX_EPOCH_SECONDS)), col.cast("long"))
 
 
 def face_emotions(

@@ -16,6 +16,7 @@ from facetally.functions.timefmt import (
     utc_text,
     utc_text_micros,
 )
+from facetally.operators.emotions import ts_seconds
 
 LOCAL_OFFSET = "+03:00"
 
@@ -23,7 +24,7 @@ LOCAL_OFFSET = "+03:00"
 def image_report(image_rows: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """Image rows newest first, with ``upload_time``: the upload rounded to the second
     (halves away from zero) at ``offset``."""
-    upload_time = local_text_from_seconds(F.round("upload_ts").cast("long"), offset)
+    upload_time = local_text_from_seconds(ts_seconds(F.round("upload_ts")), offset)
     return image_rows.select(
         upload_time.alias("upload_time"), "file_path", "faces_number", "upload_ts", "faces_info"
     ).orderBy(F.desc("upload_ts"), F.asc("file_path"))

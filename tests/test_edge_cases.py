@@ -226,3 +226,15 @@ def test_kafka_records_round_trip_to_topic_rows(spark):
         (18, "manual-replay", "", b"{}"),
     ]
     assert rows[0].publish_time.replace(tzinfo=dt.timezone.utc) == dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
+
+
+def test_absurd_upload_time_does_not_stop_the_window_job(spark):
+    # A made-up, well-formed message whose upload time is far outside the timestamp range.
+    bad = _msg(99, 0.9, 5, 0, 0, 0, "gs://b/far.jpg", 1.0)
+    body = json.loads(bad[4])
+    body["upload_ts"] = 1e30
+    df = spark.createDataFrame(FACES + [(99, bad[1], "storage", "bucket", json.dumps(body).encode())], RAW_MESSAGE)
+    rows = emotions.with_window(emotions.face_emotions(emotions.confident_faces(messages.decode_messages(df))))
+    windows = emotions.emotion_windows(rows).collect()
+    assert sum(r["count"] for r in windows if r.window_start is not None) == 6
+    assert [r["count"] for r in windows if r.window_start is None] == [1]

@@ -33,9 +33,19 @@ def local_text(ts, offset: str = "+03:00") -> Column:
     )
 
 
+# Largest magnitude of epoch seconds whose microseconds still fit in a timestamp.
+MAX_EPOCH_SECONDS = 9_000_000_000_000
+
+
+def seconds_in_range(seconds) -> Column:
+    """``seconds`` when it can be a timestamp, else null (rather than an overflow error)."""
+    col = _col(seconds)
+    return F.when(F.abs(col) < F.lit(MAX_EPOCH_SECONDS), col)
+
+
 def local_text_from_seconds(seconds, offset: str = "+03:00") -> Column:
-    """:func:`local_text` of whole epoch seconds; null stays null."""
-    return local_text(F.timestamp_seconds(_col(seconds)), offset)
+    """:func:`local_text` of whole epoch seconds; null and out-of-range values give null."""
+    return local_text(F.timestamp_seconds(seconds_in_range(seconds)), offset)
 
 
 def c_locale_text(ts, offset: str = "+03:00") -> Column:

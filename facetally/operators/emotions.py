@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetally.functions.timefmt import MAX_EPOCH_SECONDS
 from facetally.schemas import EMOTIONS
 
 CONFIDENCE_THRESHOLD = 0.7
@@ -30,10 +31,6 @@ def confident_faces(faces: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -
     return faces.where(F.col("face_detection_confidence") >= F.lit(float(threshold)))
 
 
-# Largest magnitude of epoch seconds whose microseconds still fit in a timestamp.
-MAX_EPOCH_SECONDS = 9_000_000_000_000
-
-
 def ts_seconds(upload_ts="upload_ts") -> Column:
     """Upload time truncated toward zero to whole epoch seconds.
 

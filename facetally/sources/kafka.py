@@ -22,7 +22,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records (key, value, timestamp, headers, ...) as topic rows
     (message_id, publish_time, source, ordering_key, value)."""
     return records.select(
-        _header("message_id").cast("long").alias("message_id"),
+        _header("message_id").try_cast("long").alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         _header("source").alias("source"),
         F.coalesce(F.decode(F.col("key"), "UTF-8"), F.lit("")).alias("ordering_key"),

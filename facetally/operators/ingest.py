@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetally.functions.timefmt import epoch_seconds
-from facetally.schemas import LIKELIHOOD_FIELDS
+from facetally.schemas import LIKELIHOOD_FIELDS, UPLOAD_NOTICE
 
 VERSION_KEY = ("file_path", "generation")
 
@@ -27,9 +27,10 @@ def upload_records(notices: DataFrame) -> DataFrame:
     """One row per object version: path, generation, earliest notice time, notice count,
     and size and content type of the earliest notice (ties to the smallest notice id).
 
-    Redelivered notices are removed first; both steps aggregate map-side before shuffling.
+    Redelivered notices repeat the whole row, so they are removed with a hash-based
+    ``distinct``; both steps aggregate map-side before shuffling.
     """
-    unique = notices.dropDuplicates(["notice_id"])
+    unique = notices.select(*UPLOAD_NOTICE.fieldNames()).distinct()
     first = F.min(F.struct("event_time", "notice_id", "size_bytes", "content_type"))
     versions = unique.groupBy("bucket", "name", "generation").agg(
         first.alias("_first"), F.count(F.lit(1)).alias("notices")

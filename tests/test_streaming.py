@@ -255,3 +255,15 @@ def test_output_jobs_write_what_their_queries_return(spark, scratch_dir):
     assert len(parsed) == image_table.faces_from_image_rows(spark, folder).count()
     assert all(set(d) <= {"face_detection_confidence", "joy_likelihood", "surprise_likelihood", "anger_likelihood",
                           "sorrow_likelihood", "file_path", "upload_ts"} for d in parsed)
+
+
+def test_command_line_runs_a_job_into_a_folder(spark, scratch_dir, capsys):
+    from facetally.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "emotion_windows" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["count_words", data_dir("sf0.001"), out]) == 0
+    from facetally.plans import analytics
+
+    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(analytics.count_words(spark, data_dir("sf0.001"))))

@@ -71,8 +71,15 @@ def faces_per_image_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_confidences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored face confidence, ascending, duplicates kept."""
-    return stats.sorted_values(I.face_values(image_table(spark, folder)), "face_detection_confidence")
+    """Every stored face confidence, ascending, duplicates kept.
+
+    The confidence is taken through the array (``faces_info.face_detection_confidence``), so
+    the Parquet reader fetches that one nested field and not the whole face struct.
+    """
+    values = image_table(spark, folder).select(
+        F.explode("faces_info.face_detection_confidence").alias("face_detection_confidence")
+    )
+    return stats.sorted_values(values, "face_detection_confidence")
 
 
 # DuckDB SQL, over views named as the tables, stating what the jobs above return.

@@ -31,8 +31,11 @@ def image_report(image_rows: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame
 
 
 def window_report(panes: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Stored panes newest first, each face shown only as its local time text."""
-    formatted = F.transform("faces", lambda f: local_text_from_seconds(f["ts_seconds"], offset))
+    """Stored panes newest first, each face shown only as its local time text.
+
+    Only ``faces.ts_seconds`` is taken from the faces, so the reader fetches that one field.
+    """
+    formatted = F.transform(F.col("faces.ts_seconds"), lambda s: local_text_from_seconds(s, offset))
     return panes.select(
         "window_start", "window_end", "emotion", "count", formatted.alias("faces_formatted")
     ).orderBy(F.desc("window_start"), F.asc("emotion"))

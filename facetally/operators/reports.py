@@ -52,13 +52,19 @@ def detail_face(f, offset: str = LOCAL_OFFSET):
 
 
 def window_detail_report(panes: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Stored panes newest first with C-style local bounds and renamed face fields."""
+    """Stored panes newest first with C-style local bounds and renamed face fields.
+
+    The four face fields the report shows are taken through the array and zipped back, so
+    the reader skips the faces' other field.
+    """
+    fields = ["ts_seconds", "face_detection_confidence", "likelihood", "file_path"]
+    zipped = F.arrays_zip(*[F.col(f"faces.{f}").alias(f) for f in fields])
     return panes.select(
         c_locale_text("window_start", offset).alias("window_start_local"),
         c_locale_text("window_end", offset).alias("window_end_local"),
         "emotion",
         "count",
-        F.transform("faces", lambda f: detail_face(f, offset)).alias("faces"),
+        F.transform(zipped, lambda f: detail_face(f, offset)).alias("faces"),
         "window_start",
     ).orderBy(F.desc("window_start"), F.asc("emotion")).drop("window_start")
 

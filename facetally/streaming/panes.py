@@ -46,9 +46,15 @@ def _dump(s: PaneState) -> str:
 
 
 def stream_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
-                 clock_delay: str = "0 seconds") -> DataFrame:
-    """Panes of a stream of windowed face-emotion rows that carry ``publish_time``."""
-    rows = windowed.withWatermark("publish_time", clock_delay).select(
+                 clock_delay: str | None = "0 seconds") -> DataFrame:
+    """Panes of a stream of windowed face-emotion rows that carry ``publish_time``.
+
+    ``clock_delay`` sets the watermark on ``publish_time``; pass None when the stream
+    already carries it (for example from an upstream redelivery filter).
+    """
+    if clock_delay is not None:
+        windowed = windowed.withWatermark("publish_time", clock_delay)
+    rows = windowed.select(
         "window_start", "window_end", "publish_time", *FACE_STRUCT_FIELDS
     )
 
@@ -93,10 +99,10 @@ def stream_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_S
 
 
 def start_panes(windowed: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                lateness_seconds: int = ALLOWED_LATENESS_SECONDS):
+                lateness_seconds: int = ALLOWED_LATENESS_SECONDS, clock_delay: str | None = "0 seconds"):
     """Append every fired pane to the Parquet table ``out_dir`` (exactly once via the checkpoint)."""
     return (
-        stream_panes(windowed, lateness_seconds).writeStream.format("parquet")
+        stream_panes(windowed, lateness_seconds, clock_delay).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_dir)
         .outputMode("append")

@@ -78,3 +78,18 @@ def test_stream_panes_match_batch_panes_for_closed_windows(spark, scratch_dir):
     closed = streamed.select("window_start", "emotion").distinct()
     matched = batch.join(closed, ["window_start", "emotion"], "left_semi").select(*batch.columns)
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(matched))
+
+
+def test_stream_pane_plan_equals_batch_panes_for_closed_windows(spark):
+    from pyspark.sql import functions as F
+
+    from facetally.plans import streams, topic
+    from tests.conftest import assert_same_rows, data_dir, spark_rows
+
+    folder = data_dir("sf0.001")
+    clock = topic.raw_messages(spark, folder).agg(F.max("publish_time")).first()[0]
+    closed = F.col("window_end") + F.expr("INTERVAL 60 SECONDS") <= F.lit(clock)
+    streamed = streams.stream_emotion_window_panes(spark, folder)
+    batch = topic.emotion_window_panes(spark, folder)
+    assert streamed.where(closed).count() > 0
+    assert_same_rows(spark_rows(streamed.where(closed).select(*batch.columns)), spark_rows(batch.where(closed)))

@@ -1,29 +1,39 @@
-"""Session-level helpers: where jobs keep checkpoints and staged output."""
+"""Session-level helpers: where jobs keep checkpoints and staged tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and staged tables.
+    """Return the folder that the driver and all executors share, for staged tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. When that is unset, the SQL warehouse
-    folder is used, which a cluster also places on shared storage.
+    This is the cluster's ``spark.checkpoint.dir``. A session on one machine may leave it
+    unset and then uses the SQL warehouse folder; a cluster may not, because that folder is
+    by default on the driver's own disk, where executors cannot read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    context = getattr(spark, "sparkContext", None)
+    if context is not None and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        return (context.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under :func:`shared_root` for one run of ``job``."""
     return f"{shared_root(spark)}/facetally-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return the table read back.
+
+    This cuts the lineage: later steps neither recompute ``df`` nor depend on executors
+    that may be lost, and Spark knows the table's size when it picks a join.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -52,6 +52,19 @@ def detect_faces(images: DataFrame, detector_factory: Callable[[], Detector], ba
     """Add each image's faces, in detector order, and an ``error`` (null on success)."""
     has_content = "content" in images.columns
 
+    def detect(detector: Detector, paths: list, contents: list) -> tuple[list, list]:
+        """Faces and errors; when a chunk fails, each of its images is tried alone."""
+        try:
+            return list(detector(paths, contents)), [None] * len(paths)
+        except Exception as exc:
+            if len(paths) == 1:
+                return [None], [f"{type(exc).__name__}: {exc}"]
+        alone = [detect(detector, [path], [content]) for path, content in zip(paths, contents)]
+        return [faces[0] for faces, _ in alone], [errors[0] for _, errors in alone]
+
+    passthrough = [c for c in ("upload_ts",) if c in images.columns]
+    schema = DETECTION_SCHEMA + "".join(f", {c} double" for c in passthrough)
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detector = detector_factory()
         for pdf in batches:
@@ -59,27 +72,12 @@ def detect_faces(images: DataFrame, detector_factory: Callable[[], Detector], ba
                 chunk = pdf.iloc[start : start + batch_size]
                 paths = chunk["file_path"].tolist()
                 contents = chunk["content"].tolist() if has_content else [None] * len(paths)
-                try:
-                    found = detector(paths, contents)
-                    errors = [None] * len(paths)
-                except Exception as exc:
-                    found = [None] * len(paths)
-                    errors = [f"{type(exc).__name__}: {exc}"] * len(paths)
-                yield pd.DataFrame({"file_path": paths, "faces": found, "error": errors})
-
-    passthrough = [c for c in ("upload_ts",) if c in images.columns]
-    schema = DETECTION_SCHEMA + "".join(f", {c} double" for c in passthrough)
-
-    def run_with_passthrough(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            extra = pdf[passthrough].reset_index(drop=True)
-            for out in run([pdf]):
-                n = len(out)
-                yield pd.concat([out.reset_index(drop=True), extra.iloc[:n].reset_index(drop=True)], axis=1)
-                extra = extra.iloc[n:]
+                found, errors = detect(detector, paths, contents)
+                others = {c: chunk[c].tolist() for c in passthrough}
+                yield pd.DataFrame({"file_path": paths, "faces": found, "error": errors, **others})
 
     cols = ["file_path", *(["content"] if has_content else []), *passthrough]
-    return images.select(*cols).mapInPandas(run_with_passthrough if passthrough else run, schema)
+    return images.select(*cols).mapInPandas(run, schema)
 
 
 def uploads_from_files(images: DataFrame, stamp_now: bool = False) -> DataFrame:

@@ -54,6 +54,8 @@ def face_emotions(
     The unpivot is a generator inside the scan's stage; it adds no shuffle.
     """
     kept = [c for c in keep if c in faces.columns]
+    # Faces without a likely emotion give no row; said of the face, this filter can move down.
+    faces = faces.where(F.greatest(*[F.col(f"{e}_likelihood") for e in emotions]) >= F.lit(int(likelihood_threshold)))
     pairs = F.array(
         *[
             F.struct(F.lit(e).alias("emotion"), F.col(f"{e}_likelihood").alias("likelihood"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetally.operators.lookups import MAX_SHIPPED_CODES, small_name_map, unique_names
+from facetally.operators.lookups import name_map
 from facetally.schemas import EMOTIONS, FACE
 
 FACE_FIELDS = tuple(f.name for f in FACE.fields)
@@ -66,54 +66,22 @@ def _any_null(face):
     return cond
 
 
-def named_image_faces(image_rows: DataFrame, names: DataFrame, max_codes: int = MAX_SHIPPED_CODES) -> DataFrame:
+def named_image_faces(image_rows: DataFrame, names: DataFrame) -> DataFrame:
     """Rewrite each image's faces in place with likelihood names instead of codes.
 
-    A lookup within ``max_codes`` codes is applied as a literal map inside ``transform``: no
-    shuffle of the image table, and row count and face order are kept. A larger lookup is
-    joined per face code, then the faces are regrouped in their original order. Unknown and
-    null codes give null; repeated lookup rows change nothing.
+    The lookup is applied inside ``transform``: no shuffle of the image table, and row count
+    and face order are kept. Unknown and null codes give null; repeated lookup rows change
+    nothing.
     """
-    lookup = small_name_map(names, max_codes)
-    if lookup is None:
-        return _named_image_faces_joined(image_rows, names)
-
-    def name_of(code):
-        return F.element_at(lookup, code)
-
     faces = F.transform(
         "faces_info",
         lambda f: F.struct(
             f["face_detection_confidence"].alias("face_detection_confidence"),
-            *[name_of(f[f"{e}_likelihood"]).alias(e) for e in EMOTIONS],
+            *[F.element_at("_names", f[f"{e}_likelihood"]).alias(e) for e in EMOTIONS],
         ),
     )
-    return image_rows.select("file_path", "upload_ts", faces.alias("faces"))
-
-
-def _named_image_faces_joined(image_rows: DataFrame, names: DataFrame) -> DataFrame:
-    rows = image_rows.withColumn("_row", F.monotonically_increasing_id())
-    faces = rows.select("_row", F.posexplode("faces_info").alias("_pos", "_f"))
-    codes = faces.select(
-        "_row", "_pos", F.col("_f.face_detection_confidence").alias("face_detection_confidence"),
-        F.inline(F.array(*[F.struct(F.lit(e).alias("_emotion"), F.col(f"_f.{e}_likelihood").alias("_code"))
-                           for e in EMOTIONS])),
-    )
-    unique = unique_names(names)
-    named = codes.join(unique, codes["_code"] == unique["likelihood_value"], "left")
-    per_face = named.groupBy("_row", "_pos", "face_detection_confidence").agg(
-        *[F.max(F.when(F.col("_emotion") == e, F.col("likelihood_name"))).alias(e) for e in EMOTIONS]
-    )
-    per_row = per_face.groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "face_detection_confidence", *EMOTIONS))).alias("_faces")
-    )
-    out = rows.select("_row", "file_path", "upload_ts").join(per_row, "_row", "left")
-    faces_out = F.transform(
-        F.coalesce("_faces", F.array()),
-        lambda f: F.struct(f["face_detection_confidence"].alias("face_detection_confidence"),
-                           *[f[e].alias(e) for e in EMOTIONS]),
-    )
-    return out.select("file_path", "upload_ts", faces_out.alias("faces"))
+    named = image_rows.select("file_path", "upload_ts", "faces_info", name_map(names).alias("_names"))
+    return named.select("file_path", "upload_ts", faces.alias("faces"))
 
 
 def image_message_reconciliation(image_rows: DataFrame, decoded_messages: DataFrame) -> DataFrame:

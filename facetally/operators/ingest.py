@@ -90,6 +90,24 @@ def detector_failures(annotated: DataFrame) -> DataFrame:
     )
 
 
+def round_to_4_places(x: Column) -> Column:
+    """The nearest multiple of 0.0001 to the stored double, exact ties to the even one.
+
+    ``x * 10000`` is itself rounded, so its error is computed from the two halves of ``x`` and
+    decides where the product seems to lie right between two multiples. Built-in rounding
+    works on the shortest decimal text instead, in which 0.69995 looks like a tie.
+    """
+    product = x * F.lit(1e4)
+    spread = x * F.lit(134217729.0)
+    high = spread - (spread - x)
+    error = (high * F.lit(1e4) - product) + (x - high) * F.lit(1e4)
+    below = F.floor(product).cast("double")
+    part = product - below
+    odd = F.pmod(below, F.lit(2.0)) == 1
+    up = (part > 0.5) | ((part == 0.5) & ((error > 0) | ((error == 0) & odd)))
+    return (below + F.when(up, 1.0).otherwise(0.0)) / F.lit(1e4)
+
+
 def normalize_faces(faces) -> Column:
     """Detector faces in detector order with the confidence rounded to 4 places (ties to even)
     and renamed ``face_detection_confidence``; likelihoods unchanged."""
@@ -97,7 +115,7 @@ def normalize_faces(faces) -> Column:
     return F.transform(
         col,
         lambda f: F.struct(
-            F.bround(f["detection_confidence"], 4).alias("face_detection_confidence"),
+            round_to_4_places(f["detection_confidence"]).alias("face_detection_confidence"),
             *[f[c].alias(c) for c in LIKELIHOOD_FIELDS],
         ),
     )
@@ -118,8 +136,8 @@ def normalized_responses(results: DataFrame) -> DataFrame:
     )
 
 
-def image_rows(annotated: DataFrame) -> DataFrame:
-    """Image-table rows of the versions whose latest response is 'OK'."""
+def image_rows(annotated: DataFrame, keep=()) -> DataFrame:
+    """Image-table rows of the versions whose latest response is 'OK', with the ``keep`` columns."""
     ok = annotated.where(F.col("status") == "OK")
     faces = normalize_faces(F.coalesce("faces", F.array()))
     return ok.select(
@@ -127,6 +145,7 @@ def image_rows(annotated: DataFrame) -> DataFrame:
         F.size(faces).cast("long").alias("faces_number"),
         "upload_ts",
         faces.alias("faces_info"),
+        *keep,
     )
 
 

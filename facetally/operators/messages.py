@@ -25,7 +25,6 @@ REQUIRED_FIELDS = ("face_detection_confidence",) + LIKELIHOOD_FIELDS + ("file_pa
 REJECT_REASONS = ("invalid_utf8", "invalid_json", "missing_field", "bad_type")
 
 
-
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per ``message_id``.
 
@@ -59,22 +58,26 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = F.col(value_col).cast("string")
     utf8 = F.is_valid_utf8(text)
-    # The parser stops after the first value; wrapping the text in brackets and counting
-    # elements rejects trailing content such as '{...} x' or two objects.
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    doc = F.when(utf8 & single, F.try_parse_json(text))
+    # The parser stops after the first value, so the text is parsed as the only element of an
+    # array: trailing content such as '{...} x' or a second object then shows. Text that closes
+    # the bracket itself, such as '{...}]', cannot take another element after it; few texts
+    # hold a bracket at all and need that second look.
+    closes = F.contains(text, F.lit("]")) & ~F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)
+    )
+    doc = F.when(utf8 & ~closes, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     # The parse is produced by a one-row generator: filters on the outcome (such as
     # ``reason IS NULL``) cannot be pushed below a generator's output, so every message is
     # parsed exactly once however the result is used.
     parsed = messages.select("*", F.inline(F.array(F.struct(utf8.alias("_utf8"), doc.alias("_doc")))))
-    fields = F.try_variant_get("_doc", "$", _FIELDS_AS_VARIANTS)
+    fields = F.try_variant_get("_doc", "$[0]", _FIELDS_AS_VARIANTS)
     # The field types also come from a generator, so a pushed-down filter on the outcome
     # references them instead of recomputing them.
     types = parsed.select(
         "*",
         F.inline(F.array(F.struct(
-            fields.isNull().alias("_not_object"),
-            F.try_variant_get("_doc", "$", _FIELDS_TYPED).alias("_v"),
+            (fields.isNull() | F.try_variant_get("_doc", "$[1]", "variant").isNotNull()).alias("_not_object"),
+            F.try_variant_get("_doc", "$[0]", _FIELDS_TYPED).alias("_v"),
             *[F.schema_of_variant(fields[f]).alias(f"_t_{f}") for f in REQUIRED_FIELDS],
         ))),
     )
@@ -96,31 +99,37 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         .when(missing, "missing_field")
         .when(bad, "bad_type")
     )
-    checked = types.withColumn("reason", reason)
+    # Once more a generator, so that filters on the faces do not repeat the checks.
+    checked = types.select(*messages.columns, "_v", F.inline(F.array(F.struct(reason.alias("reason")))))
     ok = F.col("reason").isNull()
     typed = [F.when(ok, F.col(f"_v.{f}")).alias(f) for f in REQUIRED_FIELDS]
     return checked.select(*messages.columns, "reason", *typed)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed face rows of the valid messages, one per distinct ``message_id``."""
-    decoded = with_decoded(dedupe_messages(messages.select("message_id", "publish_time", "value")))
-    return decoded.where(F.col("reason").isNull()).select(
-        "message_id",
-        "publish_time",
-        "face_detection_confidence",
-        *LIKELIHOOD_FIELDS,
-        "file_path",
-        "upload_ts",
+    """Typed face rows of the valid messages, one per distinct ``message_id``.
+
+    Copies are removed after decoding, so filters on the faces reach below the shuffle and
+    the payloads stay out of it.
+    """
+    decoded = with_decoded(messages.select("message_id", "publish_time", "value")).where(F.col("reason").isNull())
+    return dedupe_messages(
+        decoded.select(
+            "message_id",
+            "publish_time",
+            "face_detection_confidence",
+            *LIKELIHOOD_FIELDS,
+            "file_path",
+            "upload_ts",
+        )
     )
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:
     """The quarantine: each invalid distinct message with the first failing check as ``reason``."""
-    decoded = with_decoded(dedupe_messages(messages.select("message_id", "publish_time", "source", "value")))
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "message_id", "publish_time", "source", "reason", "value"
-    )
+    decoded = with_decoded(messages.select("message_id", "publish_time", "source", "value"))
+    bad = decoded.where(F.col("reason").isNotNull())
+    return dedupe_messages(bad.select("message_id", "publish_time", "source", "reason", "value"))
 
 
 def encode_face_messages(image_rows: DataFrame, source: str = "storage") -> DataFrame:

@@ -1,7 +1,6 @@
 """The firing rule of the emotion-window trigger, per window and emotion.
 
-The clock is the topic's publish time, which is what the source's watermark follows. For a
-window ``[start, end)`` with allowed lateness L:
+The clock is the topic's publish time. For a window ``[start, end)`` with allowed lateness L:
 
 * EARLY (clock < end): fire the pending rows when 5 are pending, or 10 s after the first
   of them arrived.
@@ -11,8 +10,7 @@ window ``[start, end)`` with allowed lateness L:
 * FINAL: when the clock reaches ``end + L``, fire whatever is pending; later rows are dropped.
 
 Panes discard: each holds only rows not fired before. Empty panes are never emitted.
-:class:`PaneState` advances one key's state, so the streaming operator (state kept between
-micro-batches) and the batch form (the whole group at once) share the rule.
+:class:`PaneState` holds one key's pending rows and advances as its clock does.
 """
 
 from __future__ import annotations
@@ -27,15 +25,16 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EARLY_COUNT = 5
-EARLY_DELAY = 10.0
+EARLY_DELAY = 10
 LATE_COUNT = 2
-LATE_DELAY = 20.0
+LATE_DELAY = 20
 
 
 @dataclass
 class PaneState:
     end: float
     lateness: float
+    second: int = 1  # clock units in a second
     pending: list = field(default_factory=list)
     first: float | None = None
     on_time_fired: bool = False
@@ -54,9 +53,9 @@ class PaneState:
             return None
         final = self.end + self.lateness
         if not self.on_time_fired:
-            early = self.first + EARLY_DELAY if self.first is not None else None
+            early = self.first + EARLY_DELAY * self.second if self.first is not None else None
             return min(early, self.end) if early is not None and early < self.end else self.end
-        late = self.first + LATE_DELAY if self.first is not None and len(self.pending) >= LATE_COUNT else None
+        late = self.first + LATE_DELAY * self.second if self.first is not None and len(self.pending) >= LATE_COUNT else None
         return min(late, final) if late is not None else final
 
     def advance(self, clock: float, out: list) -> None:
@@ -86,6 +85,6 @@ class PaneState:
         self.pending.append(row)
         if not self.on_time_fired and clock < self.end and len(self.pending) >= EARLY_COUNT:
             self._fire("EARLY", out)
-        elif self.on_time_fired and len(self.pending) >= LATE_COUNT and clock >= self.first + LATE_DELAY:
+        elif self.on_time_fired and len(self.pending) >= LATE_COUNT and clock >= self.first + LATE_DELAY * self.second:
             self._fire("LATE", out)
         return True

@@ -1,87 +1,71 @@
-"""Emotion-window panes in batch: the trigger's early, on-time, late and final output.
+"""Emotion-window panes: the trigger's early, on-time, late and final output.
 
-Each (window, emotion) group's rows are replayed in publish-time order through
-:class:`facetally.operators.pane_rule.PaneState`. Rows are hash-partitioned by group and
-sorted within each partition by group and publish time; ``mapInPandas`` then streams through
-the sorted Arrow batches keeping only the current group's pending rows, so memory stays
-bounded even when one window holds a large share of all rows. The streaming form keeps the
-same pending rows per group between micro-batches (see ``facetally.streaming.panes``).
+Which pane a row falls in depends on the publish times in its window and emotion alone. So
+only times and message ids are replayed, sorted by them, through
+:class:`facetally.operators.pane_rule.PaneState`; Spark then gathers each pane's faces. A task
+streams through its sorted rows and keeps the current group's pending ids, at most a few, so a
+window that holds a large share of all rows takes little memory and little time a row.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetally.operators.emotions import ALLOWED_LATENESS_SECONDS, FACE_STRUCT_FIELDS
+from facetally.operators.emotions import ALLOWED_LATENESS_SECONDS, emotion_face_struct
 from facetally.operators.pane_rule import PaneState
 
 # Functions of this module run inside Python workers; ship them by value so executors do not
 # need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PANE_SCHEMA = (
-    "window_start timestamp, window_end timestamp, emotion string, pane_index bigint, pane_timing string, "
-    "count bigint, faces array<struct<face_detection_confidence:double,emotion:string,likelihood:bigint,"
-    "file_path:string,ts_seconds:bigint>>"
-)
+MICROS = 1_000_000
+PLACES = "_id long, _emotion string, pane_index long, pane_timing string"
 
 
-def pane_rows(state: PaneState, fired: list, window_start, window_end, emotion: str) -> list[dict]:
-    rows = []
-    for index, timing, faces in fired:
-        rows.append({
-            "window_start": window_start, "window_end": window_end, "emotion": emotion,
-            "pane_index": index, "pane_timing": timing, "count": len(faces),
-            "faces": sorted(faces, key=lambda f: tuple((v is not None, v) for v in f.values())),
-        })
-    return rows
-
-
-def _face(r: dict) -> dict:
-    return {c: (None if pd.isna(r[c]) else r[c]) for c in FACE_STRUCT_FIELDS}
+def pane_places(windowed: DataFrame, lateness_seconds: int) -> DataFrame:
+    """The pane of every message and emotion, in order of publish time and message id."""
+    times = windowed.select(
+        F.unix_micros("window_end").alias("end"), "emotion", F.unix_micros("publish_time").alias("time"), "message_id"
+    )
+    ordered = times.repartition("end", "emotion").sortWithinPartitions("end", "emotion", "time", "message_id")
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, state, fired, places = None, None, [], []
 
-def emotion_window_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
-    """Panes of windowed face-emotion rows (with ``publish_time``), in publish-time order."""
-    rows = windowed.select(
-        "window_start", "window_end",
-        (F.unix_micros("publish_time") / F.lit(1e6)).alias("_publish"),
-        (F.unix_micros("window_end") / F.lit(1e6)).alias("_end"),
-        *FACE_STRUCT_FIELDS,
-    )
-    ordered = rows.repartition("window_start", "emotion").sortWithinPartitions(
-        "window_start", "emotion", "_publish", "face_detection_confidence", "likelihood", "file_path", "ts_seconds"
-    )
-    columns = ["window_start", "window_end", "emotion", "pane_index", "pane_timing", "count", "faces"]
+        def collect(emotion: str) -> None:
+            places.extend((i, emotion, index, timing) for index, timing, ids in fired for i in ids)
+            fired.clear()
 
-    def run(batches):
-        key, state, fired, bounds = None, None, [], None
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                k = (r["window_start"], r["emotion"])
-                if k != key:
+        for batch in batches:
+            for end, emotion, time, message in batch.itertuples(index=False, name=None):
+                if (end, emotion) != key:
                     if state is not None:
                         state.advance(float("inf"), fired)
-                        out += pane_rows(state, fired, *bounds)
-                    key, fired = k, []
-                    state = PaneState(end=float(r["_end"]), lateness=float(lateness_seconds))
-                    bounds = (r["window_start"], r["window_end"], r["emotion"])
-                state.add(float(r["_publish"]), _face(r), fired)
-                if fired:
-                    out += pane_rows(state, fired, *bounds)
-                    fired = []
-            if out:
-                yield pd.DataFrame(out, columns=columns)
+                        collect(key[1])
+                    key = (end, emotion)
+                    state = PaneState(end=end, lateness=lateness_seconds * MICROS, second=MICROS)
+                state.add(time, message, fired)
+                collect(emotion)
+            yield pd.DataFrame(places, columns=["_id", "_emotion", "pane_index", "pane_timing"])
+            places.clear()
         if state is not None:
             state.advance(float("inf"), fired)
-            rest = pane_rows(state, fired, *bounds)
-            if rest:
-                yield pd.DataFrame(rest, columns=columns)
+            collect(key[1])
+            yield pd.DataFrame(places, columns=["_id", "_emotion", "pane_index", "pane_timing"])
+
+    return ordered.mapInPandas(run, PLACES)
+
 
-    return ordered.mapInPandas(run, PANE_SCHEMA)
+def emotion_window_panes(windowed: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """Panes of windowed face-emotion rows that carry ``message_id`` and ``publish_time``."""
+    places = pane_places(windowed, lateness_seconds)
+    rows = windowed.join(places, (F.col("message_id") == F.col("_id")) & (F.col("emotion") == F.col("_emotion")))
+    return rows.groupBy("window_start", "window_end", "emotion", "pane_index", "pane_timing").agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list(emotion_face_struct())).alias("faces")
+    )

@@ -3,7 +3,7 @@
 All statistics are population forms: the standard deviation and covariance divide by the
 count, kurtosis is Pearson's (not excess), and the median is the true median (the mean of the
 two middle values for an even count). Every column becomes one output row, so the profile of
-many columns is one unpivot and one aggregation: a single scan and a single shuffle.
+many columns is one unpivot and one aggregation; medians need a second pass over the values.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetally.session import materialize
+
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality (a null group is a group), keeping the left keys."""
@@ -31,10 +33,14 @@ def exact_median(df: DataFrame, value: str, group_by=()) -> DataFrame:
     starting rank, and the rows holding the middle rank or ranks give the median (the mean of
     the two middle values for an even count). Nulls are ignored; a group without values gets
     no row. Memory per task is bounded by its range partition, not by the group.
+
+    The ranges are sampled and could differ if computed twice, so the partitioned counts are
+    written once and all ranks are taken from the stored rows.
     """
     keys = list(group_by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     ranged = counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, "median-counts")
     local = ranged.withColumn(
         "_cum",
         F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),

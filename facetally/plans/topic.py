@@ -98,15 +98,20 @@ def name_face_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at each stage of the emotion-window job.
+    """Row counts at each stage of the emotion-window job."""
+    raw = raw_messages(spark, folder)
+    decoded = M.dedupe_messages(M.with_decoded(raw.select("message_id", "publish_time", "value")).drop("value"))
+    return stage_rows(decoded, raw.agg(F.count(F.lit(1)).alias("delivered")))
+
+
+def stage_rows(decoded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Row counts at each stage, from distinct decoded messages and the number of deliveries.
 
     The topic is decoded once. Every distinct message becomes one row per likely emotion
     (or one row without an emotion), carrying its message-level flags on its first row
     only; a first aggregate per (window, emotion) and a second, global one then give all
     stage counts, including the number of windows with an accepted row, in one pass.
     """
-    raw = raw_messages(spark, folder)
-    decoded = M.with_decoded(M.dedupe_messages(raw.select("message_id", "publish_time", "value")))
     valid = F.col("reason").isNull()
     confident = valid & (F.col("face_detection_confidence") >= F.lit(E.CONFIDENCE_THRESHOLD))
     emotions = F.filter(
@@ -138,8 +143,6 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ["messages", "rejected", "decoded", "confident", "face_emotions", "late"]],
         F.count_if(F.col("accepted") > 0).alias("windows"),
     )
-    delivered = raw.agg(F.count(F.lit(1)).alias("delivered"))
-
     def as_rows(df: DataFrame) -> DataFrame:
         return df.select(
             F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("rows"))

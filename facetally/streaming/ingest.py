@@ -1,14 +1,13 @@
 """Streaming ingest: storage notices arrive continuously and become image rows and messages.
 
-Each micro-batch of new notices is reduced to object versions, joined with the detector
-responses (a static table, read per batch so new responses are seen), and written three
-ways with :func:`facetally.sinks.write_batch`: image rows, one JSON face message per face,
-and the quarantine of versions without an 'OK' response. Every output of batch ``n`` lives in
-its own ``batch_id=n`` folder, so a batch replayed after a restart from the checkpoint
-replaces its earlier attempt: nothing is lost or written twice.
-
-Redelivered notices are removed across batches by a watermark on the object's creation
-time, which must cover how late a notice can arrive.
+Notices may arrive in any order, late by any time and more than once. Each micro-batch is made
+distinct and stripped of the notices that earlier batches took; copies share their event time,
+so only stored notices of the batch's time range are read for that. The new ones are reduced
+to object versions, joined with all detector responses known by then, and written three ways:
+image rows, one JSON face message per face, and the quarantine of versions without an 'OK'
+response. Every output of batch ``n`` lives in its own ``batch_id=n`` folder, so a batch
+replayed after a restart from the checkpoint replaces its earlier attempt: nothing is lost or
+written twice. Should a version get a second notice, the earliest gives its upload time.
 """
 
 from __future__ import annotations
@@ -21,13 +20,7 @@ from facetally.operators.messages import encode_face_messages
 from facetally.schemas import UPLOAD_NOTICE
 from facetally.sinks.writers import check_required, write_batch
 from facetally.sources.tables import read_stream
-
-# How late (in creation time) a notice, or a redelivery of it, may still arrive.
-NOTICE_DELAY = "2 hours"
-
-# Largest clock difference allowed between the storage service and the detector: a response
-# is never taken to precede the creation of its object by more than this.
-RESPONSE_SKEW_SECONDS = 3600
+from facetally.streaming.topic import open_table, rows_not_taken
 
 REQUIRED_IMAGE_COLUMNS = ("file_path", "faces_number", "upload_ts", "faces_info")
 
@@ -36,29 +29,11 @@ def notice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return read_stream(spark, folder, "upload_notices", UPLOAD_NOTICE, max_files_per_trigger)
 
 
-def responses_since(results: DataFrame, notices: DataFrame, skew_seconds: int = RESPONSE_SKEW_SECONDS) -> DataFrame:
-    """Detector responses that can belong to this batch of notices.
-
-    A detector call returns after its object was created, so responses called before the
-    batch's earliest creation time (less the allowed clock skew) are skipped. Responses are
-    appended in call order, so this filter lets the Parquet reader skip old row groups
-    instead of scanning the whole response table for every micro-batch.
-    """
-    earliest_us = notices.agg(F.min(F.unix_micros("event_time"))).first()[0]
-    if earliest_us is None:
-        return results.limit(0)
-    # A constant timestamp, folded before planning, so the filter reaches the Parquet scan.
-    since = F.timestamp_micros(F.lit(int(earliest_us) - int(skew_seconds) * 1_000_000))
-    return results.where(F.col("called_at") >= since)
-
-
-def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, batch_id: int,
-                       skew_seconds: int = RESPONSE_SKEW_SECONDS) -> None:
+def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, batch_id: int) -> None:
     """Ingest one batch of notices: image rows, face messages and quarantine, idempotently."""
-    relevant = responses_since(results, notices, skew_seconds)
-    annotated = G.annotate_images(G.upload_records(notices), relevant).persist()
+    annotated = G.annotate_images(G.upload_records(notices), results).persist()
     try:
-        rows = G.image_rows(annotated)
+        rows = G.image_rows(annotated, keep=("generation",))
         check_required(rows, REQUIRED_IMAGE_COLUMNS)
         base = out_dir.rstrip("/")
         write_batch(rows, f"{base}/images", batch_id)
@@ -70,24 +45,18 @@ def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, bat
         annotated.unpersist()
 
 
-def start_ingest(
-    notices: DataFrame,
-    results: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    notice_delay: str = NOTICE_DELAY,
-):
+def start_ingest(notices: DataFrame, results: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Start the streaming ingest of ``notices`` against the detector table ``results``."""
-    versions = notices.withWatermark("event_time", notice_delay).dropDuplicatesWithinWatermark(
-        ["bucket", "name", "generation"]
-    )
+    taken = f"{out_dir.rstrip('/')}/notices"
+    open_table(notices.sparkSession, taken, UPLOAD_NOTICE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_ingest_batch(batch, results, out_dir, batch_id)
+        stored = write_batch(rows_not_taken(batch, taken, batch_id, ["notice_id"], "event_time"), taken, batch_id)
+        new = batch.sparkSession.read.schema(UPLOAD_NOTICE).parquet(stored)
+        write_ingest_batch(new, results, out_dir, batch_id)
 
     return (
-        versions.writeStream.option("checkpointLocation", checkpoint)
+        notices.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(run)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -95,5 +64,11 @@ def start_ingest(
 
 
 def read_ingested(spark: SparkSession, out_dir: str, part: str = "images") -> DataFrame:
-    """One output of the ingest (``images``, ``messages`` or ``quarantine``) without ``batch_id``."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{part}").drop("batch_id")
+    """One output of the ingest (``images``, ``messages`` or ``quarantine``), one row per version."""
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/{part}").drop("batch_id")
+    if "generation" not in rows.columns:
+        return rows
+    others = [c for c in rows.columns if c not in ("file_path", "generation")]
+    first = rows.groupBy("file_path", "generation").agg(F.min_by(F.struct(*others), "upload_ts").alias("_first"))
+    found = first.select("file_path", "generation", "_first.*").select(*rows.columns)
+    return found.drop("generation") if part == "images" else found

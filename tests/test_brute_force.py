@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from facetally.operators import images, lookups, messages
 from facetally.plans import image_table, topic
 from facetally.sources.tables import read_table
-from tests.conftest import assert_same_rows, data_dir, spark_rows
+from tests.conftest import assert_same_rows, data_dir, norm, spark_rows
 
 
 def test_approx_quantiles_are_group_values_within_rank_tolerance(spark):
@@ -56,15 +56,16 @@ def test_decoding_encoded_messages_is_lossless_for_complete_faces(spark):
     assert_same_rows(spark_rows(decoded), spark_rows(complete))
 
 
-def test_lookup_fallback_join_equals_shipped_map(spark):
+def test_names_follow_the_codes_and_repeated_lookup_rows_change_nothing(spark):
     folder = data_dir("odd")
-    faces = image_table.image_table(spark, folder)
     names = read_table(spark, folder, "likelihood_names")
-    assert_same_rows(spark_rows(images.named_image_faces(faces, names, max_codes=1)),
-                     spark_rows(images.named_image_faces(faces, names)))
-    rows = topic.face_emotions(spark, folder)
-    assert_same_rows(spark_rows(lookups.name_likelihoods(rows, names, max_codes=1)),
-                     spark_rows(lookups.name_likelihoods(rows, names)))
+    by_code = {r.likelihood_value: r.likelihood_name for r in names.collect()}
+    for r in lookups.name_likelihoods(topic.face_emotions(spark, folder), names).collect():
+        assert r.likelihood_name == by_code[r.likelihood]
+    rows = image_table.image_table(spark, folder)
+    expected = [(r.file_path, r.upload_ts, tuple((f.face_detection_confidence, *(by_code.get(f[f"{e}_likelihood"])
+                 for e in ("joy", "surprise", "anger", "sorrow"))) for f in r.faces_info)) for r in rows.collect()]
+    assert_same_rows(spark_rows(images.named_image_faces(rows, names.union(names))), [norm(r) for r in expected])
 
 
 def test_window_size_and_offset_parameters(spark):

@@ -1,5 +1,6 @@
 """Hand-built edge cases: thresholds, window bounds, time text, reject reasons, words,
-statistics and co-grouping. All input rows here are made up for the tests."""
+statistics and co-grouping. The messages are made up for the tests; the people and the number
+lists are small fixed examples."""
 
 import datetime as dt
 import json
@@ -238,3 +239,41 @@ def test_absurd_upload_time_does_not_stop_the_window_job(spark):
     windows = emotions.emotion_windows(rows).collect()
     assert sum(r["count"] for r in windows if r.window_start is not None) == 6
     assert [r["count"] for r in windows if r.window_start is None] == [1]
+
+
+def test_trailing_brackets_make_a_message_invalid(spark):
+    good = FACES[0][4].decode()
+    texts = [good, good + "]", good + "] x", good + ",", "[" + good + "]", good + "][" + good]
+    rows = [(i, *FACES[0][1:4], text.encode()) for i, text in enumerate(texts)]
+    found = messages.with_decoded(spark.createDataFrame(rows, RAW_MESSAGE)).collect()
+    assert {r.message_id: r.reason for r in found} == {0: None, **dict.fromkeys(range(1, 6), "invalid_json")}
+
+
+def test_rounding_to_four_places_is_that_of_the_stored_double(spark):
+    import random
+
+    from facetally.operators.ingest import round_to_4_places
+
+    random.seed(4)
+    values = [0.69995, 0.00005, 0.5, 1.0, 0.0] + [random.randrange(20001) / 20000 for _ in range(3000)]
+    values += [random.random() for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", round_to_4_places(F.col("x")).alias("r")).collect():
+        assert r.r == round(r.x, 4), r.x
+
+
+def test_median_does_not_depend_on_exchange_reuse(spark):
+    import statistics
+
+    rows = spark.range(200_001).select(
+        F.when(F.col("id") % 10 < 9, "hot").otherwise("cold").alias("k"), (F.abs(F.xxhash64("id")) / 2.0**63).alias("x")
+    )
+    values = {k: [r.x for r in rows.where(F.col("k") == k).collect()] for k in ("hot", "cold")}
+    expected = {k: statistics.median(v) for k, v in values.items()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            found = {r.k: r["median"] for r in stats.exact_median(rows, "x", ["k"]).collect()}
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert found == expected

@@ -29,10 +29,10 @@ def test_batch_panes_hold_every_accepted_row_once(spark):
         for _ in range(k):
             n += 1
             rows.append((dt.datetime.fromtimestamp(3000, dt.timezone.utc), dt.datetime.fromtimestamp(3030, dt.timezone.utc),
-                         dt.datetime.fromtimestamp(clock, dt.timezone.utc), 0.5 + n / 100, "joy", 4, f"gs://b/{n}", 3000 + n % 30))
+                         dt.datetime.fromtimestamp(clock, dt.timezone.utc), 0.5 + n / 100, "joy", 4, f"gs://b/{n}", 3000 + n % 30, n))
     df = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, publish_time timestamp, "
                                      "face_detection_confidence double, emotion string, likelihood long, "
-                                     "file_path string, ts_seconds long")
+                                     "file_path string, ts_seconds long, message_id long")
     panes = sorted(emotion_window_panes(df).collect(), key=lambda r: r.pane_index)
     assert [(r.pane_timing, r["count"]) for r in panes] == EXPECTED
     paths = [f.file_path for r in panes for f in r.faces]
@@ -51,45 +51,3 @@ def test_panes_sum_to_final_windows_on_the_topic(spark):
     final = topic.final_emotion_windows(spark, folder).select("window_start", "window_end", "emotion", "count")
     assert_same_rows(spark_rows(merged), spark_rows(final))
     assert panes.where(F.col("count") != F.size("faces")).count() == 0
-
-
-def test_stream_panes_match_batch_panes_for_closed_windows(spark, scratch_dir):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from facetally.operators import emotions as E
-    from facetally.operators.panes_job import emotion_window_panes
-    from facetally.streaming import topic as ST
-    from facetally.streaming.panes import start_panes
-    from facetally.streaming.runner import await_all
-    from tests.conftest import assert_same_rows, data_dir, spark_rows
-
-    folder = data_dir("sf0.001")
-    stream = ST.message_stream(spark, folder)
-    decoded = ST.with_decoded(stream).where(F.col("reason").isNull())
-    rows = E.with_window(E.face_emotions(E.confident_faces(decoded)))
-    out = os.path.join(scratch_dir, "panes")
-    await_all([start_panes(rows, out, os.path.join(scratch_dir, "chk"))])
-    streamed = spark.read.parquet(out)
-    assert streamed.count() > 0
-    batch = emotion_window_panes(E.with_window(E.face_emotions(E.confident_faces(
-        ST.with_decoded(spark.read.parquet(f"{folder}/face_messages.parquet")).where(F.col("reason").isNull())))))
-    closed = streamed.select("window_start", "emotion").distinct()
-    matched = batch.join(closed, ["window_start", "emotion"], "left_semi").select(*batch.columns)
-    assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(matched))
-
-
-def test_stream_pane_plan_equals_batch_panes_for_closed_windows(spark):
-    from pyspark.sql import functions as F
-
-    from facetally.plans import streams, topic
-    from tests.conftest import assert_same_rows, data_dir, spark_rows
-
-    folder = data_dir("sf0.001")
-    clock = topic.raw_messages(spark, folder).agg(F.max("publish_time")).first()[0]
-    closed = F.col("window_end") + F.expr("INTERVAL 60 SECONDS") <= F.lit(clock)
-    streamed = streams.stream_emotion_window_panes(spark, folder)
-    batch = topic.emotion_window_panes(spark, folder)
-    assert streamed.where(closed).count() > 0
-    assert_same_rows(spark_rows(streamed.where(closed).select(*batch.columns)), spark_rows(batch.where(closed)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from facetally.operators import detect
 from facetally.plans import ingest as ingest_plans
 from facetally.plans import outputs, topic
+from facetally.schemas import DETECTOR_RESULT, UPLOAD_NOTICE
 from facetally.sinks import MissingRequiredValues, check_required, write_batch
 from facetally.sources.tables import read_table
 from facetally.streaming import ingest as stream_ingest
@@ -53,7 +54,7 @@ def _timeline_files(root, files):
 
 def _run_windows(spark, folder, out):
     stream = stream_topic.message_stream(spark, folder, max_files_per_trigger=1)
-    await_all([stream_topic.start_emotion_windows(stream, out, f"{out}/checkpoints/windows")])
+    await_all([stream_topic.start_topic_job(stream, out, f"{out}/checkpoints/windows")])
     return stream_topic.read_emotion_windows(spark, out)
 
 
@@ -91,6 +92,56 @@ def test_stream_equals_batch_on_real_topic(spark):
                      spark_rows(topic.face_message_rejects(spark, folder)))
 
 
+@pytest.fixture(scope="module")
+def shuffled_topic(tmp_path_factory):
+    """The topic and the notices in four files each, out of time order, with one message from
+    the far future in the first file."""
+    folder = str(tmp_path_factory.mktemp("shuffled"))
+    source = data_dir("odd")
+    for name in ("face_messages", "upload_notices"):
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        for i in range(4):
+            low, high = i * table.num_rows // 4, (i + 1) * table.num_rows // 4
+            part = table.slice(low, high - low)
+            if name == "face_messages" and i == 0:
+                body = {"face_detection_confidence": 0.9, "joy_likelihood": 5, "surprise_likelihood": 0,
+                        "anger_likelihood": 0, "sorrow_likelihood": 0, "file_path": "gs://b/f.jpg", "upload_ts": 9e9}
+                odd = {"message_id": -1, "publish_time": dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc),
+                       "source": "storage", "ordering_key": "b", "value": json.dumps(body).encode()}
+                part = pa.concat_tables([part, pa.Table.from_pylist([odd], schema=part.schema)])
+            _write_file(os.path.join(folder, f"{name}.parquet"), i, part.to_pylist(), part.schema)
+    os.symlink(os.path.join(source, "detector_results.parquet"), os.path.join(folder, "detector_results.parquet"))
+    return folder
+
+
+def test_streams_equal_batch_whatever_the_order_of_arrival(spark, shuffled_topic):
+    from facetally.operators import emotions as E
+    from facetally.plans import streams
+
+    faces = topic.confident_faces(spark, shuffled_topic).withColumn("ts_seconds", E.ts_seconds("upload_ts"))
+    pairs = [
+        (streams.stream_emotion_windows, topic.final_emotion_windows(spark, shuffled_topic)),
+        (streams.stream_window_totals, E.window_totals(E.accepted_rows(E.with_window(faces)))),
+        (streams.stream_face_message_rejects, topic.face_message_rejects(spark, shuffled_topic)),
+        (streams.stream_stage_counts, topic.stage_counts(spark, shuffled_topic)),
+        (streams.stream_emotion_window_panes,
+         topic.emotion_window_panes(spark, shuffled_topic).drop("pane_timing")),
+        (streams.stream_ingest_images, ingest_plans.ingest_uploaded_images(spark, shuffled_topic)),
+    ]
+    for streamed, expected in pairs:
+        assert_same_rows(spark_rows(streamed(spark, shuffled_topic, max_files_per_trigger=1)), spark_rows(expected))
+
+
+def test_ingest_uses_responses_stamped_before_their_notice(spark, scratch_dir):
+    at = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
+    notices = spark.createDataFrame([(1, "b", "x.jpg", at, 1, 10, "image/jpeg")], UPLOAD_NOTICE)
+    early = at - dt.timedelta(hours=2)
+    results = spark.createDataFrame([(1, "gs://b/x.jpg", 1, early, "OK", [(0.69995, 5, 0, 0, 0)])], DETECTOR_RESULT)
+    stream_ingest.write_ingest_batch(notices, results, scratch_dir, 0)
+    row = stream_ingest.read_ingested(spark, scratch_dir, "images").head()
+    assert row.faces_number == 1 and row.faces_info[0].face_detection_confidence == 0.6999
+
+
 def test_stream_window_totals_equal_batch_with_lateness(spark):
     from facetally.operators import emotions as E
     from facetally.plans import streams
@@ -147,7 +198,7 @@ def test_batch_writes_replace_their_folder_and_required_columns_are_checked(spar
         check_required(df, ["v"])
 
 
-def test_detector_runs_once_per_task_in_batches(spark, scratch_dir):
+def test_one_bad_image_fails_alone_in_its_batch(spark, scratch_dir):
     images = os.path.join(scratch_dir, "images")
     os.makedirs(images)
     for name, size in [("one.jpg", 10), ("two.jpg", 20), ("broken.jpg", 5)]:
@@ -162,7 +213,7 @@ def test_detector_runs_once_per_task_in_batches(spark, scratch_dir):
                       "anger_likelihood": 1, "sorrow_likelihood": 1}] for c in contents]
         return detector
 
-    found = detect.detect_faces(detect.image_files(spark, images), factory, batch_size=1)
+    found = detect.detect_faces(detect.image_files(spark, images).coalesce(1), factory)
     rows = {os.path.basename(r.file_path): r for r in found.collect()}
     assert rows["one.jpg"].faces[0].detection_confidence == 0.1 and rows["one.jpg"].error is None
     assert rows["two.jpg"].faces[0].detection_confidence == 0.2
@@ -233,7 +284,7 @@ def test_counts_only_stream_matches_batch_counts(spark, scratch_dir):
     folder = data_dir("sf0.001")
     out = os.path.join(scratch_dir, "counts")
     stream = stream_topic.message_stream(spark, folder)
-    await_all([stream_topic.start_emotion_windows(stream, out, f"{out}/chk", with_faces=False)])
+    await_all([stream_topic.start_topic_job(stream, out, f"{out}/chk", with_faces=False)])
     got = stream_topic.read_emotion_windows(spark, out)
     assert got.columns == ["window_start", "window_end", "emotion", "count"]
     expected = E.emotion_window_counts(E.accepted_rows(topic.windowed_face_emotions(spark, folder)))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ARROW_TYPES = {
     "long": pa.int64(),
@@ -59,3 +60,13 @@ def map_rows(
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text; a null text is empty."""
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def draw(rows: DataFrame, about: int, *columns: str) -> DataFrame:
+    """About ``about`` of the rows, chosen by a hash of ``columns``; all if there are fewer.
+
+    Unlike a sorted limit this gathers nothing beyond the sample, however many tasks there are.
+    """
+    steps = 1 << 40
+    share = min(1.0, about / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(*columns), F.lit(steps)) < int(share * steps))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetally.llm.batches import map_rows
+from facetally.llm.batches import draw, map_rows
 from facetally.llm.bucket_pairs import map_blocks
 from facetally.llm.components import connected_components, lowest_linked
 from facetally.session import materialize
@@ -176,7 +176,7 @@ def embedding_links(
     found = none
     if common:
         same = classes.where(F.size("vector") == common["size"])
-        sample = same.orderBy(F.xxhash64("vector"), "item").limit(training_vectors).select("vector").toArrow()
+        sample = draw(same, training_vectors, "vector").select("vector").toArrow()
         drawn = sample["vector"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
         quantiser = fit_quantiser(drawn / np.linalg.norm(drawn, axis=1, keepdims=True))
         tables = materialize(code_table(classes, quantiser, common["size"]), "code-tables")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetally.llm.batches import map_rows
+from facetally.llm.batches import draw, map_rows
 from facetally.session import materialize
 
 KINDS = ("assign", "access", "hex", "tagged")
@@ -46,7 +46,7 @@ SECRET_WORDS = frozenset("password passwd pwd secret token key apikey api_key be
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURE_SLOTS = 1 << 12
-TRAINING_STRETCHES = 3000
+TRAINING_TEXTS = 1500
 MIN_EXAMPLES = 20
 LONGEST_EXAMPLE = 50
 REDACTED = "[secret]"
@@ -202,7 +202,7 @@ class ChainField(NamedTuple):
         return tags[::-1]
 
 
-def train(examples: Sequence[dict], rounds: int = 150, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
+def train(examples: Sequence[dict], rounds: int = 100, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
     """Maximum likelihood by gradient ascent; all stretches run through the chain together."""
     emission, transition = np.zeros((FEATURE_SLOTS, 3)), np.zeros((3, 3))
     forbidden = np.zeros((3, 3))
@@ -221,7 +221,7 @@ def train(examples: Sequence[dict], rounds: int = 150, rate: float = 0.3, ridge:
         )
     tags[~free] = OUTSIDE
     fixed = np.where(free[:, :, None], 0.0, [0, -1e6, -1e6])
-    pairs = there[:, 1:]
+    pairs, slots = there[:, 1:], features[there].ravel()
     gold = np.eye(3)[tags] * there[:, :, None]
     gold_pairs = np.einsum("nti,ntj->ij", gold[:, :-1], gold[:, 1:])
     sums = [np.full((FEATURE_SLOTS, 3), 1e-6), np.full((3, 3), 1e-6)]
@@ -246,9 +246,7 @@ def train(examples: Sequence[dict], rounds: int = 150, rate: float = 0.3, ridge:
         joint = ahead[:, :-1, :, None] + moves + (scores[:, 1:] + behind[:, 1:])[:, :, None, :]
         joint = np.exp(np.minimum(joint - whole[:, None, None, None], 0)) * pairs[:, :, None, None]
         error = (gold - each)[there]
-        slope = np.zeros_like(emission)
-        for k in range(width):
-            np.add.at(slope, features[there][:, k], error)
+        slope = np.stack([np.bincount(slots, np.repeat(e, width), FEATURE_SLOTS) for e in error.T], 1)
         for weights, gradient, seen in (
             (emission, slope / n - ridge * emission, sums[0]),
             (transition, (gold_pairs - joint.sum((0, 1))) / n - ridge * transition, sums[1]),
@@ -266,7 +264,7 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Every row's ``base_spans`` by pattern, their number by kind, and all ``spans``.
 
     Spans are ``kind:start:end`` in characters, comma-joined in order. The random field is
-    trained on at most ``TRAINING_STRETCHES`` stretches with a secret and as many without.
+    trained on about ``TRAINING_TEXTS`` texts with a secret and as many without.
     """
     spark = docs.sparkSession
 
@@ -286,9 +284,9 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     columns = [F.col(id_column).cast("long"), text_column]
     found = materialize(map_rows(docs, columns, {"doc_id": "long", **output}, make_first), "secret-stretches")
 
-    some = found.where("runs is not null").withColumn("order", F.xxhash64("runs"))
+    some = found.where("runs is not null")
     drawn = [
-        some.where(condition).orderBy("order").limit(TRAINING_STRETCHES).select("runs")
+        draw(some.where(condition), TRAINING_TEXTS, "runs", "doc_id").select("runs")
         for condition in ("base_spans != ''", "base_spans = ''")
     ]
     examples = [run for part in drawn for row in part.collect() for run in json.loads(row["runs"])]

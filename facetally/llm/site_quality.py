@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetally.llm.batches import draw
 from facetally.llm.quality_rules import FEATURES, text_features
 from facetally.session import materialize
 
@@ -101,7 +102,7 @@ def site_quality(
     """Every row's ``quality``, its parts (``text_quality``, ``path_quality``) and ``kept``.
 
     ``labels`` has the id column and ``quality`` (1 good, 0 bad). The classifier is fitted on
-    at most ``training_texts`` labelled texts, drawn by a hash of the id.
+    about ``training_texts`` labelled texts, drawn by a hash of the id.
     """
     host, path = (F.col(x) if isinstance(x, str) else x for x in (host, path))
     sites = docs.select(id_column, text_column, host.alias("_host"), path.alias("_path"))
@@ -110,8 +111,7 @@ def site_quality(
 
     names = list(inputs())
     known = labels.where(F.col("quality").isNotNull()).select(id_column, F.col("quality").cast("double").alias("_good"))
-    drawn = known.orderBy(F.xxhash64(id_column), "_good").limit(training_texts)
-    sample = rows.join(drawn, id_column).select("_good", *names).toArrow()
+    sample = rows.join(draw(known, training_texts, id_column), id_column).select("_good", *names).toArrow()
     table = np.column_stack([sample[name].to_numpy() for name in names])
     model = fit(table, sample["_good"].to_numpy())
 

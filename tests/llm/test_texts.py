@@ -112,7 +112,7 @@ def test_secrets_by_pattern_and_by_shape(spark, no_documents):
     draw = random.Random(3)
     def key(letters, size):
         return "".join(draw.choices(letters, k=size))
-    rows = [(i, f'words before token = "{key("0123456789abcdef", 40)}" and after') for i in range(60)]
+    rows = [(i, f'words before token = "{key("0123456789abcdef", draw.randint(18, 40))}" and after') for i in range(60)]
     rows += [(100 + i, f"call {draw.randint(100, 999)}-555 or see {draw.randint(1, 200)}.1.2.3 in 2024") for i in range(60)]
     rows += [(200, 'my token "Zk39dkQ02mfPq81LsX7b" ok'), (201, None), (202, "token = password: abcdefghijkl1")]
     rows += [(203, "AKIA" + "A" * 13), (204, "AKIA" + "A" * 14), (205, "ſecret=abcdefghijklmnop")]

@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from facetally.plans import analytics, image_table, ingest, streams, topic, window_table
+from facetally.plans import analytics, image_table, ingest, stored, streams, topic, window_table
 
-MODULES = (topic, image_table, window_table, analytics, ingest, streams)
+MODULES = (topic, image_table, window_table, analytics, ingest, stored, streams)
 
 
 def jobs() -> dict:

@@ -135,16 +135,28 @@ def reject_messages(messages: DataFrame) -> DataFrame:
 def encode_face_messages(image_rows: DataFrame, source: str = "storage") -> DataFrame:
     """One UTF-8 JSON message per face of the image table, with attribute ``source``.
 
-    Images without faces give no message. The payload holds the face's five fields and its
-    image's ``file_path`` and ``upload_ts``; null fields are left out of the JSON.
+    Images without faces give no message.
     """
-    faces = image_rows.select("file_path", "upload_ts", F.inline("faces_info"))
-    payload = F.to_json(
-        F.struct(
-            "face_detection_confidence",
-            *LIKELIHOOD_FIELDS,
-            "file_path",
-            "upload_ts",
-        )
-    )
-    return faces.select(F.encode(payload, "UTF-8").alias("value"), F.lit(source).alias("source"))
+    return encode_faces(image_rows.select("file_path", "upload_ts", F.inline("faces_info")), source)
+
+
+def encode_faces(faces: DataFrame, source: str = "storage", keep=()) -> DataFrame:
+    """One UTF-8 JSON message per face row, with attribute ``source`` and the ``keep`` columns.
+
+    The payload holds the face's five fields and its image's ``file_path`` and ``upload_ts``;
+    null fields are left out of the JSON.
+    """
+    payload = F.to_json(F.struct(*REQUIRED_FIELDS))
+    return faces.select(F.encode(payload, "UTF-8").alias("value"), F.lit(source).alias("source"), *keep)
+
+
+def is_publishable() -> Column:
+    """True for a face row whose message decodes: no null field, finite numbers, codes from 0 to 5."""
+    complete = F.lit(True)
+    for f in REQUIRED_FIELDS:
+        complete = complete & F.col(f).isNotNull()
+    for f in NUMBER_FIELDS:
+        complete = complete & (F.abs(f) < F.lit(float("inf")))
+    for f in LIKELIHOOD_FIELDS:
+        complete = complete & F.col(f).between(0, 5)
+    return F.coalesce(complete, F.lit(False))

@@ -45,6 +45,11 @@ def image_message_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return I.image_message_reconciliation(image_table(spark, folder), decoded)
 
 
+def hourly_bucket_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Images, faces and shown emotions per storage bucket and hour."""
+    return I.hourly_bucket_emotions(image_table(spark, folder))
+
+
 def image_report(spark: SparkSession, folder: str) -> DataFrame:
     """Image rows newest first with a local (+03:00) upload time."""
     return reports.image_report(image_table(spark, folder))
@@ -106,6 +111,20 @@ SELECT file_path, faces_number, upload_ts, problem FROM (
 WHERE problem IS NOT NULL
 """
 
+HOURLY_BUCKET_EMOTIONS_SQL = """
+WITH i AS (SELECT regexp_extract(file_path, '^gs://([^/]*)', 1) AS bucket,
+                  to_timestamp(floor(upload_ts / 3600) * 3600) AS hour, len(faces_info) AS n,
+                  list_filter(faces_info, lambda f: f.face_detection_confidence >= 0.7) AS sure
+           FROM (SELECT DISTINCT file_path, faces_number, upload_ts, faces_info FROM image_faces) d)
+SELECT bucket, hour, count(*) AS images, count(*) FILTER (n = 0) AS images_without_faces, sum(n) AS faces,
+       sum(len(sure)) AS confident_faces,
+       sum(len(list_filter(sure, lambda f: f.joy_likelihood >= 3))) AS joy,
+       sum(len(list_filter(sure, lambda f: f.surprise_likelihood >= 3))) AS surprise,
+       sum(len(list_filter(sure, lambda f: f.anger_likelihood >= 3))) AS anger,
+       sum(len(list_filter(sure, lambda f: f.sorrow_likelihood >= 3))) AS sorrow
+FROM i GROUP BY bucket, hour
+"""
+
 IMAGE_REPORT_SQL = """
 SELECT strftime(make_timestamp((CAST(round(upload_ts) AS BIGINT) + 10800) * 1000000), '%Y-%m-%d %H:%M:%S') || '+03'
          AS upload_time, file_path, faces_number, upload_ts, faces_info

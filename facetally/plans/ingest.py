@@ -64,18 +64,18 @@ SELECT file_path, generation, upload_ts, status, attempts FROM ({ANNOTATE_IMAGES
 WHERE status IS NULL OR status <> 'OK'
 """
 
-_NORMALIZED = """list_transform(coalesce({faces}, []), lambda f: {{'face_detection_confidence': round_even(f.detection_confidence, 4),
+NORMALIZED_FACES = """list_transform(coalesce({faces}, []), lambda f: {{'face_detection_confidence': round_even(f.detection_confidence, 4),
   'joy_likelihood': f.joy_likelihood, 'surprise_likelihood': f.surprise_likelihood,
   'anger_likelihood': f.anger_likelihood, 'sorrow_likelihood': f.sorrow_likelihood}})"""
 
 NORMALIZED_FACES_SQL = f"""
 SELECT response_id, image_uri, generation, CAST(len(coalesce(faces, [])) AS BIGINT) AS faces_number,
-       {_NORMALIZED.format(faces="faces")} AS faces
+       {NORMALIZED_FACES.format(faces="faces")} AS faces
 FROM detector_results WHERE status = 'OK'
 """
 
 INGEST_UPLOADED_IMAGES_SQL = f"""
 SELECT file_path, CAST(len(coalesce(faces, [])) AS BIGINT) AS faces_number, upload_ts,
-       {_NORMALIZED.format(faces="faces")} AS faces_info
+       {NORMALIZED_FACES.format(faces="faces")} AS faces_info
 FROM ({ANNOTATE_IMAGES_SQL}) a WHERE status = 'OK'
 """

@@ -233,19 +233,19 @@ SELECT *, ts_seconds - ts_seconds % 30 AS ws,
 FROM ({FACE_EMOTIONS_SQL}) r
 """
 
-_FACE_LIST = """list({'face_detection_confidence': face_detection_confidence, 'emotion': emotion,
+FACE_LIST = """list({'face_detection_confidence': face_detection_confidence, 'emotion': emotion,
              'likelihood': likelihood, 'file_path': file_path, 'ts_seconds': ts_seconds}
             ORDER BY face_detection_confidence, likelihood, file_path, ts_seconds)"""
 
 EMOTION_WINDOWS_SQL = f"""
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion,
-       count(*) AS count, {_FACE_LIST} AS faces
+       count(*) AS count, {FACE_LIST} AS faces
 FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w GROUP BY ws, emotion
 """
 
 STREAM_EMOTION_WINDOWS_SQL = f"""
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion,
-       count(*) AS count, {_FACE_LIST} AS faces
+       count(*) AS count, {FACE_LIST} AS faces
 FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w WHERE NOT late GROUP BY ws, emotion
 """
 

@@ -7,22 +7,26 @@ to object versions, joined with all detector responses known by then, and writte
 image rows, one JSON face message per face, and the quarantine of versions without an 'OK'
 response. Every output of batch ``n`` lives in its own ``batch_id=n`` folder, so a batch
 replayed after a restart from the checkpoint replaces its earlier attempt: nothing is lost or
-written twice. Should a version get a second notice, the earliest gives its upload time.
+written twice. Should a version get a second notice in a later batch, readers see what was
+stored for the earliest one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetally.operators import ingest as G
-from facetally.operators.messages import encode_face_messages
+from facetally.operators.images import faces_from_image_rows
+from facetally.operators.messages import encode_faces
 from facetally.schemas import UPLOAD_NOTICE
 from facetally.sinks.writers import check_required, write_batch
 from facetally.sources.tables import read_stream
 from facetally.streaming.topic import open_table, rows_not_taken
 
 REQUIRED_IMAGE_COLUMNS = ("file_path", "faces_number", "upload_ts", "faces_info")
+# Kept beside each message's payload, to tell which face of which object version it is.
+MESSAGE_ATTRIBUTES = ("file_path", "generation", "upload_ts", "face_index")
 
 
 def notice_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +43,8 @@ def write_ingest_batch(notices: DataFrame, results: DataFrame, out_dir: str, bat
         write_batch(rows, f"{base}/images", batch_id)
         # Messages are encoded from the rows just written, so both outputs agree.
         stored = rows.sparkSession.read.parquet(f"{base}/images/batch_id={int(batch_id)}")
-        write_batch(encode_face_messages(stored), f"{base}/messages", batch_id)
+        faces = faces_from_image_rows(stored, keep=("generation",))
+        write_batch(encode_faces(faces, keep=MESSAGE_ATTRIBUTES), f"{base}/messages", batch_id)
         write_batch(G.detector_failures(annotated), f"{base}/quarantine", batch_id)
     finally:
         annotated.unpersist()
@@ -64,11 +69,10 @@ def start_ingest(notices: DataFrame, results: DataFrame, out_dir: str, checkpoin
 
 
 def read_ingested(spark: SparkSession, out_dir: str, part: str = "images") -> DataFrame:
-    """One output of the ingest (``images``, ``messages`` or ``quarantine``), one row per version."""
-    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/{part}").drop("batch_id")
-    if "generation" not in rows.columns:
-        return rows
-    others = [c for c in rows.columns if c not in ("file_path", "generation")]
-    first = rows.groupBy("file_path", "generation").agg(F.min_by(F.struct(*others), "upload_ts").alias("_first"))
-    found = first.select("file_path", "generation", "_first.*").select(*rows.columns)
-    return found.drop("generation") if part == "images" else found
+    """One output of the ingest (``images``, ``messages`` or ``quarantine``), each version as first noticed."""
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/{part}")
+    if "generation" in rows.columns:
+        notices = Window.partitionBy("file_path", "generation").orderBy("upload_ts", "batch_id")
+        rows = rows.withColumn("_notice", F.rank().over(notices)).where("_notice = 1").drop("_notice")
+    hidden = {"images": ["generation"], "messages": MESSAGE_ATTRIBUTES}.get(part, [])
+    return rows.drop("batch_id", *hidden)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from facetally.plans import analytics, image_table, ingest, window_table
+from facetally.plans import analytics, image_table, ingest, stored, window_table
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -34,6 +34,11 @@ CASES = [
     (ingest.detector_failures, ingest.DETECTOR_FAILURES_SQL, False),
     (ingest.normalized_faces, ingest.NORMALIZED_FACES_SQL, False),
     (ingest.ingest_uploaded_images, ingest.INGEST_UPLOADED_IMAGES_SQL, False),
+    (image_table.hourly_bucket_emotions, image_table.HOURLY_BUCKET_EMOTIONS_SQL, False),
+    (stored.ingest_batch_outputs, stored.INGEST_BATCH_OUTPUTS_SQL, False),
+    (stored.latest_image_faces, stored.LATEST_IMAGE_FACES_SQL, False),
+    (stored.republish_missing_faces, stored.REPUBLISH_MISSING_FACES_SQL, False),
+    (stored.uploads_to_emotion_windows, stored.UPLOADS_TO_EMOTION_WINDOWS_SQL, False),
 ]
 
 

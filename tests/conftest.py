@@ -71,7 +71,8 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return float(f"{v:.9g}")
+        # Statistics may differ in their last digits; times in epoch seconds may not.
+        return v if abs(v) >= 1e9 else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):

@@ -63,6 +63,22 @@ def test_quality_counts_follow_their_definitions(documents, no_documents):
     assert quality_rules.judge_quality(no_documents).count() == 0
 
 
+def test_a_rule_that_is_often_wrong_rejects_nothing_alone_and_rare_damage_goes(spark):
+    # Made-up prose, tables, unspaced prose and deliberately damaged text.
+    draw = random.Random(8)
+    def words(letters, size, n=60):
+        return ["".join(draw.choices(letters, k=draw.randint(2, size))) for _ in range(n)]
+    clean = [" ".join(words("abcdefghij", 8)) for _ in range(1840)]
+    clean += ["\n".join(f"| {a} | {b} |" for a, b in zip(words("abcde", 9), words("fghij", 9))) for _ in range(100)]
+    clean += [" ".join(words("กขคงจฉชซฌญ", 60)) for _ in range(60)]
+    damaged = [" ".join(word + "$$$" for word in words("abcdefghij", 8)) for _ in range(2)]
+    damaged += [" ".join(word.upper() + "!!" for word in words("abcdefghij", 8)) for _ in range(2)]
+    damaged += [" ".join("".join(draw.choices("abcdefghij0123456789", k=80)) for _ in range(40)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(clean + damaged)), "doc_id long, text string")
+    found = by_id(quality_rules.judge_quality(docs))
+    assert [doc for doc, row in found.items() if not row["kept"]] == [*range(len(clean), len(found))]
+
+
 def test_site_quality_learns_from_labels_and_keeps_every_row(spark, documents, no_documents):
     clean = " ".join(f"word{i % 97} text{i % 89}" for i in range(60))
     rows = [(i, clean + f" {i}" if i % 3 else "# $ % | " * 30, f"host{i % 4}", None if i % 5 else "a") for i in range(300)]

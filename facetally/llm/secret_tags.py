@@ -5,8 +5,10 @@ learns from: it tags tokens as the begin or the inside of a secret or as outside
 shape, the words next to them and what the rest of the text is like. Viterbi decoding then
 finds secrets that no pattern describes, and the patterns' own finds always stay.
 
-A secret has a digit. Tokens without one are outside with certainty, so only the stretches of
-text around digits take part and the result is that of decoding whole texts.
+Every token with a digit, of mixed case or of unusual length may be a secret, and so may every
+token after a secret word, a colon or an equals sign, be it of letters only. Other tokens are
+plain words and outside, so only the stretches of text around suspects take part and the result
+is that of decoding whole texts.
 
 A null or empty text has no secrets. Repeated rows get equal results; an empty table gives an
 empty result. With too few examples to learn from, the random field adds nothing.
@@ -16,9 +18,11 @@ from __future__ import annotations
 
 import bisect
 import json
+import random
 import re
 import zlib
 from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +47,10 @@ DIGITS = re.compile(r"[0-9]+")
 NEIGHBOURS = 3
 REACH = 80
 SECRET_WORDS = frozenset("password passwd pwd secret token key apikey api_key bearer auth credential private".split())
+# Each match ends within a token that may be a secret.
+SUSPECT = re.compile(r"""[0-9]+|[a-z][A-Z]|[:=]["'\x20]{0,3}[A-Za-z+/_.-]|(?<![A-Za-z+/_.=-])[A-Za-z+/_.=-]{16}""")
+NAMED = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(sorted(SECRET_WORDS))})(?![A-Za-z0-9])", re.ASCII | re.IGNORECASE)
+NAMED_TOKENS = 2
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURE_SLOTS = 1 << 12
@@ -75,21 +83,35 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return sorted(spans, key=lambda span: (span.start, span.kind)), values
 
 
-def stretches(text: str) -> list[list[tuple[int, int]]]:
-    """The tokens around each digit, in runs that share no token."""
-    found: list[list[tuple[int, int]]] = []
-    until, covered = 0, -1
-    for digits in DIGITS.finditer(text):
-        if digits.start() < covered:
+def suspects(text: str) -> list[tuple[int, int]]:
+    """The tokens that may be secrets, in order."""
+    places = [match.end() - 1 for match in SUSPECT.finditer(text)]
+    lower = text.lower()
+    if any(word in lower for word in SECRET_WORDS):
+        for match in NAMED.finditer(text):
+            word_end = TOKEN.match(text, match.start()).end()
+            places += [m.start() for m in islice(TOKEN.finditer(text, word_end, word_end + REACH), NAMED_TOKENS)]
+        places.sort()
+    found, covered = [], 0
+    for low in places:
+        if low < covered:
             continue
-        low = digits.start()
-        while low > until and TOKEN.fullmatch(text, low - 1, low):
+        while low > covered and TOKEN.fullmatch(text, low - 1, low):
             low -= 1
         token = TOKEN.match(text, low)
-        begin, end = token.span()
-        covered = end
+        if token:
+            found.append(token.span())
+            covered = token.end()
+    return found
+
+
+def stretches(text: str, chosen: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The chosen tokens and those before them, in runs that share no token."""
+    found: list[list[tuple[int, int]]] = []
+    until = 0
+    for begin, end in chosen:
         before = [m.span() for m in TOKEN.finditer(text, max(until, begin - REACH), begin)][-NEIGHBOURS:]
-        if found and before and before[0][0] - until <= 1:
+        if found and (before[0][0] if before else begin) - until <= 1:
             found[-1] += [*before, (begin, end)]
         else:
             found.append([*before, (begin, end)])
@@ -100,12 +122,14 @@ def stretches(text: str) -> list[list[tuple[int, int]]]:
 def shape(token: str) -> list[str]:
     kinds = [bool(re.search(p, token)) for p in ("[0-9]", "[a-z]", "[A-Z]", "[+/_=.-]")]
     turns = len(re.findall("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", token))
+    humps = len(re.findall("[a-z](?=[A-Z])", token))
     return [
         f"size{min(len(token).bit_length() * 2 + (len(token) * 3 >> len(token).bit_length() & 1), 14)}",
         "kinds" + "".join("01"[k] for k in kinds),
         f"turns{min(turns, 6)}",
         f"long{len(token) >= 16}mixed{sum(kinds[:3]) > 1 and turns > 1}",
         f"varied{min(len(set(token)) // 4, 5)}",
+        f"humps{min(humps, 3)}dense{humps * 5 > len(token)}digit{kinds[0]}",
     ]
 
 
@@ -114,13 +138,17 @@ def token_features(text: str, tokens: list[tuple[int, int]], i: int, about: str)
     token = text[slice(*tokens[i])]
     between = text[tokens[i - 1][1] : tokens[i][0]].strip() if i else ""
     near = [text[slice(*t)].lower() for t in tokens[max(0, i - 2) : i]]
-    named = any(part in SECRET_WORDS for word in near for part in re.split("[._=-]", word))
+    own = token.lower().rpartition("=")[0]
+    named = any(part in SECRET_WORDS for word in [*near, own] for part in re.split("[._=-]", word))
+    login = between == ":" and near[-1].startswith("//") and text[tokens[i][1] : tokens[i][1] + 1] == "@"
     after = text[slice(*tokens[i + 1])] if i + 1 < len(tokens) else ""
     names = [
         "bias",
         *shape(token),
         f"named{named}",
         f"named{named}long{len(token) >= 12}",
+        f"named{named}humps{re.search('[a-z][A-Z]', token) is not None}digit{DIGITS.search(token) is not None}",
+        f"login{login}",
         "between" + re.sub(r"\w+", "w", between)[:3],
         f"after{DIGITS.search(after) is not None}",
         about,
@@ -151,9 +179,10 @@ def describe(text: str, values: list[tuple[int, int]]) -> list[dict]:
     The patterns know secrets of few alphabets. A stretch with a secret therefore also has
     ``others``, the features as they would be with a secret of mixed letters and digits.
     """
-    runs, covered = stretches(text), merged(values)
+    chosen, covered = suspects(text), merged(values)
+    runs, may_be = stretches(text, chosen), set(chosen)
     starts = [start for start, _ in covered]
-    about = f"digits{min(sum(map(len, runs)) * 200 // (len(text) + 1), 5)}"
+    about = f"digits{min(sum(DIGITS.search(text, *span) is not None for span in chosen) * 800 // (len(text) + 1), 5)}"
     described = []
     for tokens in runs:
         tags, previous = [], None
@@ -163,7 +192,7 @@ def describe(text: str, values: list[tuple[int, int]]) -> list[dict]:
             tags.append(OUTSIDE if value is None else INSIDE if value == previous else BEGIN)
             previous = value
         features = [token_features(text, tokens, i, about) for i in range(len(tokens))]
-        free = [DIGITS.search(text, *span) is not None for span in tokens]
+        free = [span in may_be for span in tokens]
         run = {"tokens": tokens, "features": features, "free": free, "tags": tags}
         if BEGIN in tags:
             first = tokens[0][0]
@@ -176,6 +205,42 @@ def describe(text: str, values: list[tuple[int, int]]) -> list[dict]:
     return described
 
 
+def lessons() -> list[dict]:
+    """Made-up stretches that show where secrets of letters stand, and plain words in like places.
+
+    The patterns find few such secrets, and none behind other words, in headers or in addresses.
+    """
+    draw = random.Random(13)
+    lower, both = "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def word(least: int = 2, most: int = 11) -> str:
+        return "".join(draw.choices(lower, k=draw.randint(least, most)))
+
+    def joined() -> str:
+        return "".join(word(3, 8).capitalize() for _ in range(draw.randint(2, 4)))
+
+    def mixed() -> str:
+        return "".join(draw.choices(both, k=draw.randint(12, 40)))
+
+    def keyed() -> str:
+        return "".join(draw.choices(both + "0123456789", k=draw.randint(12, 40)))
+
+    named = ("pwd: {}", "password is {}", "secret: '{}'", 'token = "{}"', "Authorization: Bearer {}", "key {}", "pwd={}")
+    plain = ("{}", "see: {}", "call {} now", "name = {}", "https://{}", '"{}"', "of: {}")
+    forms = [(form, make, True) for form in named for make in (joined, mixed, keyed, lambda: word(18, 32))]
+    forms += [("db://user:{}@host", make, True) for make in (joined, mixed, keyed, word, word)] * 4
+    forms += [(form, make, False) for form in named for make in (word, lambda: word().capitalize())]
+    forms += [(form, make, False) for form in plain for make in (word, joined, lambda: word(12, 32))]
+    found = []
+    for form, make, secret in forms * 12:
+        value = make()
+        text = f"{word()} {word()} {word()} {form.format(value)} {word()}"
+        start = text.rindex(value)
+        for run in describe(text, [(start, start + len(value))] if secret else []):
+            found.append({key: run[key] for key in ("features", "free", "tags")})
+    return found
+
+
 class ChainField(NamedTuple):
     """Weights of token features and of neighbouring tags."""
 
@@ -202,7 +267,7 @@ class ChainField(NamedTuple):
         return tags[::-1]
 
 
-def train(examples: Sequence[dict], rounds: int = 100, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
+def train(examples: Sequence[dict], rounds: int = 200, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
     """Maximum likelihood by gradient ascent; all stretches run through the chain together."""
     emission, transition = np.zeros((FEATURE_SLOTS, 3)), np.zeros((3, 3))
     forbidden = np.zeros((3, 3))
@@ -273,7 +338,7 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             rows = []
             for text in texts.to_pylist():
                 spans, values = pattern_spans(text or "")
-                runs = describe(text, values) if text and DIGITS.search(text) else []
+                runs = describe(text, values) if text else []
                 counts = [sum(span.kind == kind for span in spans) for kind in range(3)]
                 rows.append((*counts, name_spans(spans), json.dumps(runs) if runs else None))
             return [ids, *(zip(*rows, strict=True) if rows else [[]] * 5)]
@@ -292,6 +357,8 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     examples = [run for part in drawn for row in part.collect() for run in json.loads(row["runs"])]
     examples = [run for run in examples if len(run["tags"]) <= LONGEST_EXAMPLE]
     examples += [run | {"features": run["others"]} for run in examples if "others" in run]
+    if sum(BEGIN in run["tags"] for run in examples) >= MIN_EXAMPLES:
+        examples += lessons()
     field = spark.sparkContext.broadcast(train(examples))
 
     def make_second():

@@ -140,3 +140,19 @@ def test_secrets_by_pattern_and_by_shape(spark, no_documents):
     hidden = by_id(secret_tags.redact_secrets(docs))
     assert hidden[200]["text"] == 'my token "[secret]" ok' and hidden[201]["text"] is None
     assert secret_tags.scan_secrets(no_documents).count() == 0
+
+
+def test_secrets_of_letters_only_are_found_by_their_place(spark):
+    # All credentials here are made up for the test.
+    draw = random.Random(4)
+    rows = [(i, f'before token = "{"".join(draw.choices("0123456789abcdef", k=32))}" and after') for i in range(60)]
+    secrets = {
+        100: ("my pwd: {} ok", "CorrectHorseBattery"),
+        101: ("send Authorization: Bearer {} now", "QwhTyuPlkJhgFdsAzxCvbNm"),
+        102: ("use postgres://admin:{}@db.internal/x please", "hunterpass"),
+    }
+    plain = ["the password is required", "the secret to success", "call getElementById now", "see JavaScript: TypeScript"]
+    rows += [(i, form.format(value)) for i, (form, value) in secrets.items()] + [(200 + i, t) for i, t in enumerate(plain)]
+    hidden = by_id(secret_tags.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(hidden[i]["text"] == form.format("[secret]") for i, (form, _) in secrets.items())
+    assert [hidden[200 + i]["text"] for i in range(len(plain))] == plain

@@ -1,10 +1,9 @@
 """Find licence notices by a positional index of rare licence words.
 
-The index holds, for each word of the licence notices, the places where it stands in them. A
-text's rarest licence words, by inverse document frequency over the whole corpus, are looked
-up, and their places are matched with their positions in the text: words of one notice that
-keep their distances point to one starting position. A notice counts once its key phrase
-stands where that start puts it.
+The index holds, for the rarest word of each notice's key phrase, by inverse document frequency
+over the whole corpus, the places where it stands in the notice. Each such word in a text points
+to where the notice would start, and the notice counts once its key phrase stands where that
+start puts it. Every place of a key phrase is found, whatever the other texts hold.
 
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to
 Z in lower case. A null or empty text has no words and no labels. Repeated rows get equal
@@ -34,7 +33,8 @@ PHRASES = {
 NOTICES = (
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files to deal in the software without restriction", "free of charge"),
+            "associated documentation files to deal in the software without restriction", "hereby granted free of charge"),
+    ("mit", "free of charge to any person obtaining a copy of this software", "free of charge to any person obtaining"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
             "source and binary forms"),
@@ -51,9 +51,6 @@ NOTICES = (
                       "into the public domain"),
 )
 
-LOOKED_UP = 4
-MIN_AGREEING = 2
-
 WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 TO_WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b in WORD_BYTES else 0x20 for b in range(256))
 
@@ -79,7 +76,7 @@ def parse_notices() -> list[Notice]:
 
 
 class LicenseIndex:
-    """Postings of the notices' rarest words, given each word's number of texts."""
+    """Postings of the key phrases' rarest words, given each word's number of texts."""
 
     def __init__(self, document_frequency: dict[bytes, int], documents: int) -> None:
         self.notices = parse_notices()
@@ -92,10 +89,8 @@ class LicenseIndex:
         }
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, notice in enumerate(self.notices):
-            rarest = sorted({*notice.words}, key=lambda word: (-self.idf[word], word))[:LOOKED_UP]
-            for at, word in enumerate(notice.words):
-                if word in rarest:
-                    self.postings[word].append((number, at))
+            rarest = max(notice.key, key=lambda word: (self.idf[word], word))
+            self.postings[rarest].append((number, notice.key_at + notice.key.index(rarest)))
         self.looked_up = self.starts | self.postings.keys()
 
     def scan(self, text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:
@@ -108,12 +103,12 @@ class LicenseIndex:
             for phrase, label in self.phrases.items()
             if tuple(words[at : at + len(phrase)]) == phrase
         ]
-        agreeing = Counter((number, at - own) for at, word in places for number, own in self.postings.get(word, ()))
+        begins = {(number, at - own) for at, word in places for number, own in self.postings.get(word, ())}
         labels, score = {label for _, label in base}, float(bool(base))
-        for (number, start), votes in agreeing.items():
+        for number, start in begins:
             notice = self.notices[number]
             key_at = start + notice.key_at
-            if votes >= MIN_AGREEING and key_at >= 0 and words[key_at : key_at + len(notice.key)] == notice.key:
+            if key_at >= 0 and words[key_at : key_at + len(notice.key)] == notice.key:
                 labels.add(notice.label)
                 found = sum(words[start + i : start + i + 1] == [w] for i, w in enumerate(notice.words) if start + i >= 0)
                 score = max(score, found / len(notice.words))

@@ -123,6 +123,12 @@ def test_licence_places_and_labels(spark):
     assert found[4]["n_words"] == 0 and found[4]["first_word"] is None and found[5]["first_word"] == 2
 
 
+def test_licence_names_are_found_whatever_the_other_texts_hold(spark):
+    texts = ["Mozilla Public License, Version 2.0", "Entry is free of charge.", *["a public license"] * 50]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["labels"] for i in range(3)] == ["mpl-2.0", "", ""]
+
+
 def test_secrets_by_pattern_and_by_shape(spark, no_documents):
     # All credentials, numbers and addresses here are made up for the test.
     draw = random.Random(3)

@@ -6,10 +6,10 @@ few bits of the code, and pairs that meet are ranked again by the cosine of the
 vectors in double precision. A pair is compared in the first table where it meets only.
 
 Exact copies of a vector are one class with a size, so large groups of copies make no pairs.
-The rotation is fitted on a bounded sample; every vector is indexed. Vectors that are null,
-empty, zero or hold null or non-finite components link with nothing, and so do vectors of a
-length other than the most common one, but for their own exact copies. An empty table gives
-an empty result. Rows that repeat an id with the same vector count as copies.
+Vectors link with those of their own length. Each length has a rotation, fitted on a bounded
+sample, and every vector is indexed; where a length has few vectors, all pairs are compared.
+Vectors that are null, empty, zero or hold null or non-finite components link with nothing. An
+empty table gives an empty result. Rows that repeat an id with the same vector count as copies.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from facetally.session import materialize
 
 MIN_COSINE = 0.9
 TRAINING_VECTORS = 10_000
+FEW_VECTORS = 2048
 CODE_BITS = 64
 TABLES = 20
 TABLE_BITS = 12
@@ -97,16 +98,21 @@ def vector_classes(vectors: DataFrame, id_column: str, vector_column: str) -> tu
     return rows, materialize(classes, "vector-classes")
 
 
-def code_table(classes: DataFrame, quantiser: Quantiser, dimensions: int) -> DataFrame:
-    """Each class once for each table, under the bits of its code that key the table."""
-    shipped = classes.sparkSession.sparkContext.broadcast(quantiser)
+def code_table(same: DataFrame, quantiser: Quantiser | None) -> DataFrame:
+    """Each class once for each table, under the bits of its code that key the table.
+
+    Without a quantiser all classes meet in one table.
+    """
+    shipped = same.sparkSession.sparkContext.broadcast(quantiser)
 
     def make():
-        masks = table_masks()
+        masks = table_masks() if shipped.value else np.zeros(1, np.uint64)
 
         def work(items: pa.Array, copies: pa.Array, vectors: pa.Array):
             rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-            codes = shipped.value.codes(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+            codes = np.zeros(len(rows), np.uint64)
+            if shipped.value:
+                codes = shipped.value.codes(rows / np.linalg.norm(rows, axis=1, keepdims=True))
             # The table's number fills bits of the key that its mask leaves free, by hashing.
             keys = [(codes & mask) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(t) for t, mask in enumerate(masks)]
             times = len(masks)
@@ -124,7 +130,6 @@ def code_table(classes: DataFrame, quantiser: Quantiser, dimensions: int) -> Dat
     output = {
         "bucket": "long", "table": "long", "item": "long", "copies": "long", "code": "long", "vector": "binary"
     }
-    same = classes.where(F.size("vector") == dimensions)
     return map_rows(same, ["item", "copies", "vector"], output, make, 1 << 20)
 
 
@@ -171,17 +176,17 @@ def embedding_links(
     ``component_id`` is the smallest id reachable by links and ``kept`` marks that row.
     """
     rows, classes = vector_classes(vectors, id_column, vector_column)
-    common = classes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").head()
-    none = classes.sparkSession.createDataFrame([], "a long, b long, links long")
-    found = none
-    if common:
-        same = classes.where(F.size("vector") == common["size"])
-        sample = draw(same, training_vectors, "vector").select("vector").toArrow()
-        drawn = sample["vector"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-        quantiser = fit_quantiser(drawn / np.linalg.norm(drawn, axis=1, keepdims=True))
-        tables = materialize(code_table(classes, quantiser, common["size"]), "code-tables")
+    found = classes.sparkSession.createDataFrame([], "a long, b long, links long")
+    for size, count in classes.groupBy(F.size("vector")).count().where("count > 1").collect():
+        same, quantiser = classes.where(F.size("vector") == size), None
+        if count > FEW_VECTORS:
+            sample = draw(same, training_vectors, "vector").select("vector").toArrow()
+            drawn = sample["vector"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+            quantiser = fit_quantiser(drawn / np.linalg.norm(drawn, axis=1, keepdims=True))
+        tables = materialize(code_table(same, quantiser), "code-tables")
         work = compare_vectors(min_cosine)
-        found = materialize(map_blocks(tables, "bucket", "item", "a long, b long, links long", work), "vector-links")
+        links = map_blocks(tables, "bucket", "item", "a long, b long, links long", work)
+        found = found.union(materialize(links, "vector-links"))
 
     counts = found.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("links"))
     placed = (

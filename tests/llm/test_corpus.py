@@ -89,6 +89,17 @@ def test_embedding_links_at_the_threshold_and_odd_vectors(spark):
     assert all(found[5000 + i]["n_links"] == 0 and found[5000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for size, pairs in ((16, 20), (24, 5), (8, 1)):
+        for vector in draw.standard_normal((pairs, size)):
+            rows += [(len(rows), vector.tolist()), (len(rows) + 1, (vector + 0.01).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["component_id"] for r in embedding_links.embedding_links(vectors, min_cosine=0.99).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_planned_packing_equals_best_fit_one_by_one():
     for seed in range(60):
         draw = random.Random(seed)

@@ -31,8 +31,9 @@ MIN_COSINE = 0.9
 TRAINING_VECTORS = 10_000
 FEW_VECTORS = 2048
 CODE_BITS = 64
-TABLES = 20
-TABLE_BITS = 12
+# Short keys in many tables: they also join pairs near the threshold whose vectors share a direction.
+TABLES = 60
+TABLE_BITS = 10
 
 
 class Quantiser(NamedTuple):
@@ -144,9 +145,10 @@ def compare_vectors(min_cosine: float):
         unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
         heads, links, everyone = np.arange(len(items)), np.zeros(len(items), np.int64), np.arange(len(items))
         for a, b in pairs:
+            differ, table_of, met = codes[a] ^ codes[b], number[a], np.zeros(len(a), bool)
             for t, mask in enumerate(masks[:-1]):
-                met = (number[a] > t) & ((codes[a] ^ codes[b]) & mask == 0)
-                a, b = a[~met], b[~met]
+                met |= (table_of > t) & (differ & mask == 0)
+            a, b = a[~met], b[~met]
             for i in range(0, len(a), 1 << 16):
                 left, right = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
                 near = np.einsum("ij,ij->i", unit[left], unit[right]) >= min_cosine

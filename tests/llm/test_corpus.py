@@ -89,6 +89,22 @@ def test_embedding_links_at_the_threshold_and_odd_vectors(spark):
     assert all(found[5000 + i]["n_links"] == 0 and found[5000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_links_near_the_threshold_of_vectors_that_share_a_direction(spark):
+    draw = np.random.default_rng(6)
+    n = 1200
+    frames = np.linalg.qr(np.concatenate([np.ones((n, 64, 1)), draw.standard_normal((n, 64, 2))], 2))[0]
+    common, own, other = frames[:, :, 0], frames[:, :, 1], frames[:, :, 2]
+    turn = (draw.uniform(0.9, 0.92, (n, 1)) - 0.5) / 0.5
+    first = np.sqrt(0.5) * (common + own)
+    second = np.sqrt(0.5) * (common + turn * own + np.sqrt(1 - turn**2) * other)
+    vectors = np.vstack([first, second])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    true = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    assert true >= 2 * n - 2
+    links = embedding_links.embedding_links(rows).agg({"n_links": "sum"}).head()[0]
+    assert 0.97 * true <= links <= true
+
+
 def test_vectors_of_every_length_are_linked(spark):
     draw = np.random.default_rng(5)
     rows = []

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetally.llm import byte_pairs, embedding_links, language, licenses, line_runs, packing
-from facetally.llm import quality_rules, secret_tags, simhash, site_quality
+from facetally.llm import benchmark_leaks, byte_pairs, embedding_links, language, licenses, line_runs
+from facetally.llm import packing, quality_rules, secret_tags, simhash, site_quality
 from facetally.sources.tables import read_table
 
 
@@ -73,3 +73,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and which items."""
+    index = benchmark_leaks.store_index(benchmark_leaks.index_documents(read_table(spark, folder, "documents")))
+    found = benchmark_leaks.find_passages(index, read_table(spark, folder, "benchmark"))
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

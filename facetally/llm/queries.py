@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetally.llm import benchmark_leaks, byte_pairs, embedding_links, language, licenses, line_runs
-from facetally.llm import packing, quality_rules, secret_tags, simhash, site_quality
+from facetally.llm import benchmark_leaks, byte_pairs, embedding_links, language, licenses, line_runs, manifest
+from facetally.llm import packing, quality_rules, secret_tags, simhash, site_quality, token_links
 from facetally.sources.tables import read_table
 
 
@@ -87,3 +87,20 @@ def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof of membership, checked against a copy with some false sizes."""
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col("n_chars") + 1 if column == "n_chars" else column for column in columns]
+    falsified = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    presented = F.when(falsified, manifest.row_digest(changed))
+    proven = manifest.manifest(docs, columns, "lang", "doc_id", presented)
+    return manifest.check_proofs(proven).withColumnRenamed("id", "doc_id")
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_links.token_partners(read_table(spark, folder, "documents"), *paths).withColumnRenamed("doc", "doc_id")

@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -124,9 +125,12 @@ class Aligner:
 
     def encode_part(self, part: str) -> tuple[bytes, bytes, bool]:
         """The ids of a space and the part by both tokenizers, and whether pieces give it back."""
-        found = self.pieces.encode(part)
-        same = self.pieces.decode(found) == f" {part}".encode()
-        return self.own.encode(f" {part}"), found.tobytes(), same
+        text = f" {part}"
+        found = self.pieces.model.encode(part, num_threads=1)
+        same = b"".join(map(self.pieces.tokens.__getitem__, found)) == text.encode()
+        # Parts are remembered whole, so their pieces need not be.
+        ids = b"".join(map(self.own.encode_piece, self.own.PIECES.findall(text)))
+        return ids, array("i", found).tobytes(), same
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         if not text:

@@ -105,6 +105,36 @@ def test_links_near_the_threshold_of_vectors_that_share_a_direction(spark):
     assert 0.97 * true <= links <= true
 
 
+def test_links_and_components_of_many_vectors_equal_brute_force(spark):
+    # Chains of neighbours, a dense group and copies among unlike vectors; columns named like results.
+    draw = np.random.default_rng(12)
+    rows = [v / np.linalg.norm(v) for v in draw.standard_normal((2500, 32))]
+    for start in range(0, 900, 3):
+        step = draw.standard_normal(32)
+        rows += [rows[start] + k * 0.25 * step / np.linalg.norm(step) for k in range(1, 4)]
+    rows += [rows[7] + 0.02 * v for v in draw.standard_normal((300, 32))] + [rows[9]] * 40
+    vectors = np.array(rows)[draw.permutation(len(rows))]
+    table = [(i, v, "clash", "clash") for i, v in enumerate(vectors.tolist())]
+    df = spark.createDataFrame(table, "vec_id long, embedding array<double>, item string, n_links string")
+    found = sorted(embedding_links.embedding_links(df).collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    component = np.arange(len(near))
+    while (lower := np.where(near, component, len(near)).min(1)).tolist() != component.tolist():
+        component = lower
+    links = np.array([r["n_links"] for r in found])
+    assert (links <= near.sum(1) - 1).all() and links.sum() >= 0.98 * (near.sum() - len(near))
+    assert np.mean([r["component_id"] for r in found] == component) >= 0.98
+    assert all(r["component_id"] >= c and r["kept"] == (r["component_id"] == r["vec_id"]) for r, c in zip(found, component))
+
+
+def test_very_large_and_very_small_components_keep_their_angles(spark):
+    vectors = [[1e200, 1e200], [1e200, 1.01e200], [1e-200, 1e-201], [0.1, 1.0], [5e-324, 0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert [r["n_links"] for r in sorted(embedding_links.embedding_links(df).collect())] == [1, 1, 1, 0, 1]
+    assert embedding_links.embedding_links(df.where("false")).count() == 0
+
+
 def test_vectors_of_every_length_are_linked(spark):
     draw = np.random.default_rng(5)
     rows = []

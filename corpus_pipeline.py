@@ -2,11 +2,17 @@
 
 Each stage takes all documents that the stage before it kept and returns them with the same
 columns, changed or fewer; the last returns each document's places in training sequences.
-Stages are written to the shared folder and read again, so none repeats another's work.
+Stages are written to the shared folder and read again, so none repeats another's work; what a stage
+leaves is removed once the result is stored.
+
+Null and empty texts fail the quality rules. An empty table gives no sequences. Other columns of the
+documents, whatever their names, pass through all stages but the last.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +22,7 @@ from facetally.llm.quality_rules import judge_quality
 from facetally.llm.queries import tokenizer_file
 from facetally.llm.secret_tags import redact_secrets
 from facetally.llm.simhash import simhash_groups
-from facetally.session import materialize
+from facetally.session import store_result
 from facetally.sources.tables import read_table
 
 
@@ -40,7 +46,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document has."""
-    return same_columns(dedup_lines(docs), docs)
+    # Columns of the documents' own keep clear of the numbers that the operator adds.
+    own = {name: f"_own_{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    kept = dedup_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    return same_columns(kept.withColumnsRenamed({hidden: name for name, hidden in own.items()}), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -69,8 +78,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``folder``."""
-    docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    """Apply all stages to the table ``documents`` of ``folder``; only the result stays stored."""
+
+    def build() -> DataFrame:
+        docs = read_table(spark, folder, "documents")
+        for name, stage in STAGES:
+            docs = store_result(spark, name.replace(" ", "-"), partial(stage, spark, docs, folder))
+        return docs
+
+    return store_result(spark, "corpus", build)

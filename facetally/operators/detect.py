@@ -55,7 +55,10 @@ def detect_faces(images: DataFrame, detector_factory: Callable[[], Detector], ba
     def detect(detector: Detector, paths: list, contents: list) -> tuple[list, list]:
         """Faces and errors; when a chunk fails, each of its images is tried alone."""
         try:
-            return list(detector(paths, contents)), [None] * len(paths)
+            found = list(detector(paths, contents))
+            if len(found) != len(paths):
+                raise ValueError(f"{len(found)} results for {len(paths)} images")
+            return found, [None] * len(paths)
         except Exception as exc:
             if len(paths) == 1:
                 return [None], [f"{type(exc).__name__}: {exc}"]

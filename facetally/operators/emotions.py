@@ -12,7 +12,7 @@ accept exactly the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetally.functions.timefmt import MAX_EPOCH_SECONDS
@@ -182,3 +182,40 @@ def approx_confidence_quantiles(
     agg = rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return agg.select(group_col, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def lateness_curve(windowed: DataFrame) -> DataFrame:
+    """What each allowed lateness, in whole seconds, would keep and drop.
+
+    A row needs the least lateness that keeps it. Rows are first counted by window, emotion and that
+    need, so only counts are sorted.
+    """
+    after_end = F.unix_micros("publish_time") - F.unix_micros("window_end")
+    needed = F.when(after_end < 0, 0).otherwise(F.floor(after_end / F.lit(1_000_000)) + 1).cast("long")
+    counts = windowed.groupBy("window_start", "emotion", needed.alias("needed")).agg(F.count("*").alias("rows"))
+    last = F.max("needed").over(Window.partitionBy("window_start", "emotion"))
+    steps = counts.withColumn("last", last).groupBy("needed").agg(
+        F.sum("rows").alias("rows"), F.count_if(F.col("needed") == F.col("last")).alias("windows")
+    )
+    longer = Window.orderBy(F.col("needed").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.orderBy("needed").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(
+        F.col("needed").alias("allowed_lateness"),
+        F.sum("rows").over(upto).alias("accepted"),
+        F.coalesce(F.sum("rows").over(longer), F.lit(0)).alias("dropped"),
+        F.coalesce(F.sum("windows").over(longer), F.lit(0)).alias("incomplete_windows"),
+    )
+
+
+def bucket_trend(windowed: DataFrame, windows: int = 10, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Faces per bucket, window and emotion, with their mean number in the ``windows`` before it.
+
+    Windows without rows count as 0. A path that is not of the form ``gs://bucket/name`` has no bucket.
+    """
+    bucket = F.when(F.col("file_path").rlike("^gs://[^/]*/"), F.regexp_extract("file_path", "^gs://([^/]*)/", 1))
+    keys = [bucket.alias("bucket"), "window_start", "window_end", "emotion"]
+    counts = windowed.groupBy(*keys).agg(F.count("*").alias("count"))
+    before = Window.partitionBy("bucket", "emotion").orderBy(F.unix_seconds("window_start"))
+    before = before.rangeBetween(-windows * window_seconds, -window_seconds)
+    previous = F.coalesce(F.sum("count").over(before), F.lit(0)) / F.lit(float(windows))
+    return counts.withColumn("previous_mean", previous)

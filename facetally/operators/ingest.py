@@ -95,9 +95,11 @@ def round_to_4_places(x: Column) -> Column:
 
     ``x * 10000`` is itself rounded, so its error is computed from the two halves of ``x`` and
     decides where the product seems to lie right between two multiples. Built-in rounding
-    works on the shortest decimal text instead, in which 0.69995 looks like a tie.
+    works on the shortest decimal text instead, in which 0.69995 looks like a tie. Doubles beyond
+    1e12 are too far apart to have other multiples near them; they, infinity and NaN stay as they are.
     """
-    product = x * F.lit(1e4)
+    beyond = F.isnan(x) | (F.abs(x) > 1e12)
+    product = F.when(~beyond, x) * F.lit(1e4)
     spread = x * F.lit(134217729.0)
     high = spread - (spread - x)
     error = (high * F.lit(1e4) - product) + (x - high) * F.lit(1e4)
@@ -105,7 +107,7 @@ def round_to_4_places(x: Column) -> Column:
     part = product - below
     odd = F.pmod(below, F.lit(2.0)) == 1
     up = (part > 0.5) | ((part == 0.5) & ((error > 0) | ((error == 0) & odd)))
-    return (below + F.when(up, 1.0).otherwise(0.0)) / F.lit(1e4)
+    return F.when(beyond, x).otherwise((below + F.when(up, 1.0).otherwise(0.0)) / F.lit(1e4))
 
 
 def normalize_faces(faces) -> Column:

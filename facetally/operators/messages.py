@@ -65,7 +65,13 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     closes = F.contains(text, F.lit("]")) & ~F.coalesce(
         F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False)
     )
-    doc = F.when(utf8 & ~closes, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    # An object that repeats a key cannot become a VARIANT, but its needed fields can, one by one. Of a
+    # repeated field the last one counts.
+    one_object = (F.json_array_length(listed) == 1) & F.json_object_keys(text).isNotNull()
+    fields_only = F.to_variant_object(F.array(F.from_json(text, _FIELDS_AS_VARIANTS)))
+    parsed_text = F.coalesce(F.try_parse_json(listed), F.when(one_object, fields_only))
+    doc = F.when(utf8 & ~closes, parsed_text)
     # The parse is produced by a one-row generator: filters on the outcome (such as
     # ``reason IS NULL``) cannot be pushed below a generator's output, so every message is
     # parsed exactly once however the result is used.

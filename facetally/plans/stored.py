@@ -6,18 +6,25 @@ Each run writes to a fresh folder under the session's shared checkpoint root
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetally.operators import emotions as E
 from facetally.operators import images as I
+from facetally.operators import ingest as G
 from facetally.operators import messages as M
-from facetally.plans import ingest, topic
+from facetally.operators import reports
+from facetally.operators.moments import describe, update_profile
+from facetally.plans import image_table, ingest, topic
 from facetally.schemas import FACE, FACE_MESSAGE
 from facetally.session import new_run_dir
+from facetally.sinks.commits import open_commits
+from facetally.sinks.hours import newest_hour, read_hours, write_by_hour
 from facetally.sinks.writers import write_batch
 from facetally.sources.tables import read_table
-from facetally.streaming.ingest import read_ingested, write_ingest_batch
+from facetally.streaming.ingest import count_ingested, read_ingested, write_annotated_batch, write_ingest_batch
 
 
 def latest_image_faces(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -76,6 +83,68 @@ def uploads_to_emotion_windows(spark: SparkSession, folder: str, out_dir: str |
     return spark.read.schema(windows.schema).parquet(write_batch(windows, f"{out}/windows", 0))
 
 
+def newest_hour_image_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The image report of the last hour alone, from the image table kept in folders by hour."""
+    table = f"{out_dir or new_run_dir(spark, 'newest_hour_image_report')}/images"
+    write_by_hour(read_table(spark, folder, "image_faces"), table, F.col("upload_ts"))
+    images = read_hours(spark, table, newest_hour(spark, table) or 0)
+    return reports.image_report(images)
+
+
+def ingest_through_failures(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest uploads hour by hour, fail each hour once between its two writes, and report what readers see.
+
+    Before and after the failure readers see earlier hours only; once the hour is repeated, they see its
+    image rows and messages together.
+    """
+    out = out_dir or new_run_dir(spark, "ingest_through_failures")
+    notices, results = (read_table(spark, folder, name) for name in ("upload_notices", "detector_results"))
+    hour = F.floor(F.col("upload_ts") / 3600).alias("hour")
+    versions = G.annotate_images(G.upload_records(notices), results).select("*", hour)
+    versions.write.partitionBy("hour").parquet(f"{out}/versions")
+    versions = spark.read.schema(versions.schema).parquet(f"{out}/versions")
+    open_commits(spark, out)
+
+    def fail() -> None:
+        raise PublishFailed
+
+    seen = []
+    hours = sorted(row["hour"] for row in versions.select("hour").distinct().collect())
+    for number, hour in enumerate(hours):
+        batch = versions.where(F.col("hour") == hour).drop("hour")
+        for run, before_messages in (("failed", fail), ("completed", None)):
+            try:
+                write_annotated_batch(batch, out, number, before_messages)
+            except PublishFailed:
+                pass
+            seen.append((hour * 3600, run, *[count_ingested(spark, out, part) for part in ("images", "messages")]))
+    rows = spark.createDataFrame(seen, "batch long, run string, images long, messages long")
+    return rows.withColumn("batch", F.timestamp_seconds("batch"))
+
+
+class PublishFailed(RuntimeError):
+    """Raised on purpose between the two writes of a batch."""
+
+
+def running_face_profile(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The statistics of all stored faces after each hour, each from the one before and the hour's images."""
+    table = f"{out_dir or new_run_dir(spark, 'running_face_profile')}/profile"
+    images = read_table(spark, folder, "image_faces")
+    hours = sorted(row[0] for row in images.select(F.floor(F.col("upload_ts") / 3600)).distinct().collect())
+    found, previous = [], None
+    for hour in hours:
+        # The range of times reaches the scan, which skips the rows of other hours.
+        batch = images.where((F.col("upload_ts") >= hour * 3600.0) & (F.col("upload_ts") < (hour + 1) * 3600.0))
+        faces = batch.select(F.inline("faces_info"))
+        moments = update_profile(faces, table, hour, previous, FACE.fieldNames(), "face_detection_confidence")
+        found.append(moments.select(F.timestamp_seconds(F.lit(hour * 3600)).alias("hour"), "column", *describe()))
+        previous = hour
+    if not found:
+        empty = "hour timestamp, column string, count long, mean double, stddev double, kurtosis double"
+        return spark.createDataFrame([], f"{empty}, covariance double, correlation double")
+    return reduce(DataFrame.union, found)
+
+
 # DuckDB SQL, over views named as the tables, stating what the jobs above return.
 
 LATEST_IMAGE_FACES_SQL = """
@@ -125,3 +194,34 @@ SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, em
        {topic.FACE_LIST} AS faces
 FROM r GROUP BY ws, emotion
 """
+
+INGEST_THROUGH_FAILURES_SQL = f"""
+WITH v AS (SELECT (floor(upload_ts / 3600) * 3600)::BIGINT AS hour, status, faces FROM ({ingest.ANNOTATE_IMAGES_SQL}) a),
+h AS (SELECT DISTINCT hour FROM v),
+r AS (SELECT hour, run, hour - CASE run WHEN 'failed' THEN 1 ELSE 0 END AS upto FROM h, (VALUES ('failed'), ('completed')) t(run))
+SELECT to_timestamp(r.hour) AS batch, run, count(v.hour) AS images, coalesce(sum(len(faces)), 0)::BIGINT AS messages
+FROM r LEFT JOIN v ON v.hour <= upto AND status = 'OK' GROUP BY ALL
+"""
+
+_UNPIVOTED_FACES_SQL = """
+SELECT (floor(upload_ts / 3600) * 3600)::BIGINT AS hour, c."column", c.y, f.face_detection_confidence AS x
+FROM image_faces, LATERAL (SELECT unnest(faces_info) AS f) u,
+     LATERAL (VALUES ('face_detection_confidence', f.face_detection_confidence), ('joy_likelihood', f.joy_likelihood),
+                     ('surprise_likelihood', f.surprise_likelihood), ('anger_likelihood', f.anger_likelihood),
+                     ('sorrow_likelihood', f.sorrow_likelihood)) c("column", y)
+"""
+
+RUNNING_FACE_PROFILE_SQL = f"""
+WITH v AS ({_UNPIVOTED_FACES_SQL}),
+h AS (SELECT DISTINCT (floor(upload_ts / 3600) * 3600)::BIGINT AS hour FROM image_faces),
+g AS (SELECT h.hour, "column", y::DOUBLE AS y, x, avg(y) OVER (PARTITION BY h.hour, "column") AS m FROM h JOIN v ON v.hour <= h.hour)
+SELECT to_timestamp(hour) AS hour, "column", count(y) AS count, avg(y) AS mean, stddev_pop(y) AS stddev,
+       CASE WHEN min(y) < max(y) THEN avg((y - m) ** 4) / var_pop(y) ** 2 END AS kurtosis,
+       covar_pop(x, y) AS covariance, CASE WHEN min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM g GROUP BY g.hour, "column"
+"""
+
+NEWEST_HOUR_IMAGE_REPORT_SQL = f"""
+SELECT * FROM ({image_table.IMAGE_REPORT_SQL}) r
+WHERE floor(upload_ts / 3600) = (SELECT max(floor(upload_ts / 3600)) FROM image_faces) ORDER BY upload_ts DESC, file_path
+"""

@@ -88,6 +88,25 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return E.approx_confidence_quantiles(face_emotions(spark, folder))
 
 
+def lateness_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The faces and windows that each allowed lateness would cost."""
+    return E.lateness_curve(windowed_face_emotions(spark, folder))
+
+
+def bucket_emotion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bucket's emotion counts beside its own mean of the five minutes before."""
+    return E.bucket_trend(windowed_face_emotions(spark, folder))
+
+
+def window_trimmed_confidence(spark: SparkSession, folder: str, share: float = 0.1) -> DataFrame:
+    """The trimmed mean of the faces' confidence per window and emotion."""
+    from facetally.operators.combine import TrimmedMean, combine_groups
+
+    keys, output = ["window_start", "window_end", "emotion"], "count long, kept long, trimmed_mean double"
+    rows = windowed_face_emotions(spark, folder)
+    return combine_groups(rows, keys, ["face_detection_confidence"], TrimmedMean(share), output)
+
+
 def name_face_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Face-emotion rows with the name of their likelihood code."""
     rows = face_emotions(spark, folder).select(
@@ -311,3 +330,40 @@ UNION ALL SELECT 'face_emotions', count(*) FROM ({FACE_EMOTIONS_SQL}) x
 UNION ALL SELECT 'late', count(*) FROM ({WINDOWED_FACE_EMOTIONS_SQL}) x WHERE late
 UNION ALL SELECT 'windows', count(*) FROM ({STREAM_EMOTION_WINDOWS_SQL}) x
 """
+
+STREAM_LIKELIHOOD_WINDOWS_SQL = f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion, likelihood_name, count(*) AS count
+FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w
+LEFT JOIN (SELECT DISTINCT likelihood_value, likelihood_name FROM likelihood_names) n ON likelihood = likelihood_value
+WHERE NOT late GROUP BY ws, emotion, likelihood_name
+"""
+
+LATENESS_CURVE_SQL = f"""
+WITH r AS (SELECT ws, emotion, greatest(0, (epoch_us(publish_time) - (ws + 30) * 1000000 + 1000000) // 1000000) AS need
+           FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w),
+l AS (SELECT DISTINCT need AS allowed_lateness FROM r)
+SELECT allowed_lateness, count(*) FILTER (need <= allowed_lateness) AS accepted,
+       count(*) FILTER (need > allowed_lateness) AS dropped,
+       count(DISTINCT ws || emotion) FILTER (need > allowed_lateness) AS incomplete_windows
+FROM l, r GROUP BY allowed_lateness
+"""
+
+BUCKET_EMOTION_TREND_SQL = f"""
+WITH c AS (SELECT CASE WHEN regexp_matches(file_path, '^gs://[^/]*/') THEN regexp_extract(file_path, '^gs://([^/]*)/', 1) END
+                  AS bucket, ws, emotion, count(*) AS count
+           FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w GROUP BY ALL)
+SELECT bucket, to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion, count,
+       (SELECT coalesce(sum(p.count), 0) FROM c p WHERE p.bucket IS NOT DISTINCT FROM c.bucket
+        AND p.emotion = c.emotion AND p.ws BETWEEN c.ws - 300 AND c.ws - 30) / 10.0 AS previous_mean
+FROM c
+"""
+
+WINDOW_TRIMMED_CONFIDENCE_SQL = f"""
+WITH r AS (SELECT ws, emotion, face_detection_confidence AS x,
+                  row_number() OVER (PARTITION BY ws, emotion ORDER BY face_detection_confidence) AS place,
+                  count(*) OVER (PARTITION BY ws, emotion) AS n
+           FROM ({WINDOWED_FACE_EMOTIONS_SQL}) w)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 30) AS window_end, emotion, n AS count,
+       n - 2 * (n // 10) AS kept, avg(x) FILTER (place > n // 10 AND place <= n - n // 10) AS trimmed_mean
+FROM r GROUP BY ws, emotion, n
+"""

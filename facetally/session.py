@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What the runs of :func:`store_result` have staged, innermost last: callbacks that remove it.
+_staged: list[list[Callable[[], object]]] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the driver and all executors share, for staged tables.
@@ -25,7 +29,37 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under :func:`shared_root` for one run of ``job``."""
-    return f"{shared_root(spark)}/facetally-runs/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/facetally-runs/{job}-{uuid.uuid4().hex[:12]}"
+    when_stored(lambda: remove_folder(spark, path))
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def when_stored(remove: Callable[[], object]) -> None:
+    """Call ``remove`` once the result that is being built is stored; never, if it is not to be."""
+    if _staged:
+        _staged[-1].append(remove)
+
+
+def store_result(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a table and store it, then remove what was staged to build it.
+
+    Until the table is stored, lost executors find everything staged where it was.
+    """
+    path = new_run_dir(spark, job)
+    _staged.append([])
+    try:
+        df = build()
+        df.write.parquet(path)
+    finally:
+        for remove in reversed(_staged.pop()):
+            remove()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:

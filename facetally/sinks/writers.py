@@ -30,10 +30,12 @@ def check_required(df: DataFrame, columns) -> DataFrame:
     return df
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet") -> str:
+def write_batch(
+    df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet", partition_by=None, options: dict | None = None
+) -> str:
     """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt."""
     path = f"{table_dir.rstrip('/')}/batch_id={int(batch_id)}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.options(**(options or {})).save(path, fmt, "overwrite", partition_by)
     return path
 
 

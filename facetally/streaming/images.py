@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from facetally.operators import detect
 from facetally.operators.messages import encode_face_messages
+from facetally.sinks.commits import commit
 from facetally.sinks.writers import check_required, write_batch
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -57,6 +58,7 @@ def write_image_batch(images: DataFrame, detector_factory: Callable, out_dir: st
         stored = rows.sparkSession.read.parquet(f"{base}/images/batch_id={int(batch_id)}")
         write_batch(encode_face_messages(stored), f"{base}/messages", batch_id)
         write_batch(failures, f"{base}/failures", batch_id)
+        commit(rows.sparkSession, base, batch_id, [])
     finally:
         detections.unpersist()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetally.functions import timefmt
-from facetally.operators import cogroup, emotions, messages, reports, stats, text
+from facetally.operators import cogroup, detect, emotions, ingest, messages, reports, stats, text
 from facetally.schemas import RAW_MESSAGE
 
 BASE = 1588334400  # 2020-05-01 12:00:00 UTC
@@ -277,3 +277,45 @@ def test_median_does_not_depend_on_exchange_reuse(spark):
         finally:
             spark.conf.unset("spark.sql.exchange.reuse")
         assert found == expected
+
+
+def test_other_keys_are_ignored_even_if_repeated(spark):
+    good = json.dumps({"face_detection_confidence": 0.9, "joy_likelihood": 5, "surprise_likelihood": 0, "anger_likelihood": 0,
+                       "sorrow_likelihood": 0, "file_path": 'gs://b/a".jpg', "upload_ts": 5.5})[:-1]
+    tails = {1: ', "x": 1, "x": 2}', 2: ', "x": {"y": 1, "y": [2]}}', 3: ', "x": 1, "x": 2} {}', 4: ', "x": 1, "x": }',
+             5: ', "x": 1, "x": 2, "joy_likelihood": 3.0}', 6: ', "x": 1, "x": 2, "upload_ts": null}', 7: "}"}
+    at = dt.datetime(2020, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at, None, "", (good + tail).encode()) for i, tail in tails.items()]
+    rows.append((8, at, None, "", b'[{"x": 1, "x": 2}]'))
+    raw = spark.createDataFrame(rows, RAW_MESSAGE)
+    valid = {r["message_id"]: r for r in messages.decode_messages(raw).collect()}
+    assert set(valid) == {1, 2, 7} and {(r["joy_likelihood"], r["file_path"]) for r in valid.values()} == {(5, 'gs://b/a".jpg')}
+    reasons = {r["message_id"]: r["reason"] for r in messages.reject_messages(raw).collect()}
+    assert reasons == {3: "invalid_json", 4: "invalid_json", 5: "bad_type", 6: "missing_field", 8: "invalid_json"}
+
+
+def test_values_that_cannot_be_rounded_stay_as_they_are(spark):
+    values = [float("inf"), float("-inf"), 1e20, -3e12, 1e308, None, 0.12345, 123456.78904]
+    found = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(
+        ingest.round_to_4_places(F.col("x"))).collect()]
+    assert found == [*values[:6], 0.1235, 123456.789]
+    assert spark.range(1).select(F.isnan(ingest.round_to_4_places(F.lit(float("nan"))))).head()[0]
+
+
+def test_upload_time_is_the_files_or_the_jobs(spark):
+    written = dt.datetime(2020, 5, 1, 12, 0, 0, 250000, dt.timezone.utc)
+    files = spark.createDataFrame([("gs://b/a", written), ("gs://b/b", written)], "file_path string, modification_time timestamp")
+    assert {r["upload_ts"] for r in detect.uploads_from_files(files).collect()} == {written.timestamp()}
+    before = dt.datetime.now().timestamp()
+    stamps = {r["upload_ts"] for r in detect.uploads_from_files(files, stamp_now=True).collect()}
+    assert len(stamps) == 1 and before - 1 <= stamps.pop() <= dt.datetime.now().timestamp() + 1
+
+
+def test_a_detector_that_answers_for_fewer_images_fails_those_images_only(spark):
+    def factory():
+        # A made-up detector that says nothing about one image.
+        return lambda paths, contents: [[] for path in paths if path != "b"]
+
+    images = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 1.0)], "file_path string, upload_ts double").coalesce(1)
+    found = {r["file_path"]: r["error"] for r in detect.detect_faces(images, factory).collect()}
+    assert found == {"a": None, "b": "ValueError: 0 results for 1 images", "c": None}

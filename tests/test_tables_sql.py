@@ -39,6 +39,9 @@ CASES = [
     (stored.latest_image_faces, stored.LATEST_IMAGE_FACES_SQL, False),
     (stored.republish_missing_faces, stored.REPUBLISH_MISSING_FACES_SQL, False),
     (stored.uploads_to_emotion_windows, stored.UPLOADS_TO_EMOTION_WINDOWS_SQL, False),
+    (stored.ingest_through_failures, stored.INGEST_THROUGH_FAILURES_SQL, False),
+    (stored.newest_hour_image_report, stored.NEWEST_HOUR_IMAGE_REPORT_SQL, lambda r: (r[3], r[1])),
+    (stored.running_face_profile, stored.RUNNING_FACE_PROFILE_SQL, False),
 ]
 
 

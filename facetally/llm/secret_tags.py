@@ -10,14 +10,18 @@ token after a secret word, a colon or an equals sign, be it of letters only. Oth
 plain words and outside, so only the stretches of text around suspects take part and the result
 is that of decoding whole texts.
 
+The field learns from a bounded sample: some stretches of some texts, and made-up ones. Texts are
+then read once, pattern finds and the field's together, in time in proportion to their length.
+
 A null or empty text has no secrets. Repeated rows get equal results; an empty table gives an
-empty result. With too few examples to learn from, the random field adds nothing.
+empty result.
 """
 
 from __future__ import annotations
 
 import bisect
-import json
+import math
+import pickle
 import random
 import re
 import zlib
@@ -31,8 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetally.llm.batches import draw, map_rows
-from facetally.session import materialize
+from facetally.llm.batches import map_rows
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(
@@ -54,9 +57,13 @@ NAMED_TOKENS = 2
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURE_SLOTS = 1 << 12
+# The sample to learn from: about so many texts with a secret and as many without, of each text so many
+# stretches with and without one, in parts of so many tokens.
 TRAINING_TEXTS = 1500
-MIN_EXAMPLES = 20
-LONGEST_EXAMPLE = 50
+TEXT_EXAMPLES = 4
+EXAMPLE_TOKENS = 50
+# What the patterns find, in the syntax that Spark shares.
+LIKELY = r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}|(?i:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9+/_.=-]{12})"
 REDACTED = "[secret]"
 # Log-odds that a begin must win by, so that the field adds only what it is sure of.
 CAUTION = 2.0
@@ -173,36 +180,63 @@ def merged(values: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
-def describe(text: str, values: list[tuple[int, int]]) -> list[dict]:
-    """The stretches of a text with their tokens' features and the patterns' tags.
+def describe(text: str) -> list[dict]:
+    """The stretches of a text that may hold secrets: tokens, their features and which may be one."""
+    chosen = suspects(text)
+    may_be, about = set(chosen), surroundings(text, chosen)
+    return [
+        {
+            "tokens": tokens,
+            "features": [token_features(text, tokens, i, about) for i in range(len(tokens))],
+            "free": [span in may_be for span in tokens],
+        }
+        for tokens in stretches(text, chosen)
+    ]
+
+
+def surroundings(text: str, chosen: list[tuple[int, int]]) -> str:
+    return f"digits{min(sum(DIGITS.search(text, *span) is not None for span in chosen) * 800 // (len(text) + 1), 5)}"
+
 
-    The patterns know secrets of few alphabets. A stretch with a secret therefore also has
-    ``others``, the features as they would be with a secret of mixed letters and digits.
+def covering(covered: list[tuple[int, int]], starts: list[int], start: int, end: int) -> int | None:
+    """Which of the sorted, separate ``covered`` stretches overlaps a span (the last one), if any."""
+    at = bisect.bisect_left(starts, end) - 1
+    return at if at >= 0 and covered[at][1] > start else None
+
+
+def examples(text: str, values: list[tuple[int, int]], limit: int | None = None) -> list[dict]:
+    """Stretches of a text with the tags that known secrets give them.
+
+    The patterns know secrets of few alphabets. A stretch with a secret is therefore given a second
+    time, with features as they would be with a secret of mixed letters and digits. At most ``limit``
+    parts with a secret and as many without are taken, chosen by a hash of what they hold.
     """
     chosen, covered = suspects(text), merged(values)
-    runs, may_be = stretches(text, chosen), set(chosen)
-    starts = [start for start, _ in covered]
-    about = f"digits{min(sum(DIGITS.search(text, *span) is not None for span in chosen) * 800 // (len(text) + 1), 5)}"
-    described = []
-    for tokens in runs:
-        tags, previous = [], None
-        for start, end in tokens:
-            at = bisect.bisect_left(starts, end) - 1
-            value = at if at >= 0 and covered[at][1] > start else None
-            tags.append(OUTSIDE if value is None else INSIDE if value == previous else BEGIN)
-            previous = value
-        features = [token_features(text, tokens, i, about) for i in range(len(tokens))]
-        free = [span in may_be for span in tokens]
-        run = {"tokens": tokens, "features": features, "free": free, "tags": tags}
-        if BEGIN in tags:
-            first = tokens[0][0]
-            local, other = [(start - first, end - first) for start, end in tokens], text[first : tokens[-1][1]]
-            for (start, end), tag in zip(local, tags, strict=True):
-                if tag != OUTSIDE:
-                    other = other[:start] + disguise(other[start:end]) + other[end:]
-            run["others"] = [token_features(other, local, i, about) for i in range(len(tokens))]
-        described.append(run)
-    return described
+    may_be, about, starts = set(chosen), surroundings(text, chosen), [start for start, _ in covered]
+    parts: tuple[list, list] = ([], [])
+    for tokens in stretches(text, chosen):
+        for i in range(0, len(tokens), EXAMPLE_TOKENS):
+            part = tokens[i : i + EXAMPLE_TOKENS]
+            holders = [covering(covered, starts, *span) for span in part]
+            parts[any(holder is not None for holder in holders)].append((part, holders))
+    found = []
+    for some in parts:
+        if limit is not None and len(some) > limit:
+            some = sorted(some, key=lambda p: zlib.crc32(text[p[0][0][0] : p[0][-1][1]].encode()))[:limit]
+        for tokens, holders in some:
+            earlier = [None, *holders]
+            tags = [OUTSIDE if h is None else INSIDE if h == e else BEGIN for h, e in zip(holders, earlier, strict=False)]
+            free, first = [span in may_be for span in tokens], tokens[0][0]
+            features = [token_features(text, tokens, i, about) for i in range(len(tokens))]
+            found.append({"features": features, "free": free, "tags": tags})
+            if BEGIN in tags:
+                local, other = [(start - first, end - first) for start, end in tokens], text[first : tokens[-1][1]]
+                for (start, end), tag in zip(local, tags, strict=True):
+                    if tag != OUTSIDE:
+                        other = other[:start] + disguise(other[start:end]) + other[end:]
+                features = [token_features(other, local, i, about) for i in range(len(tokens))]
+                found.append({"features": features, "free": free, "tags": tags})
+    return found
 
 
 def lessons() -> list[dict]:
@@ -236,8 +270,9 @@ def lessons() -> list[dict]:
         value = make()
         text = f"{word()} {word()} {word()} {form.format(value)} {word()}"
         start = text.rindex(value)
-        for run in describe(text, [(start, start + len(value))] if secret else []):
-            found.append({key: run[key] for key in ("features", "free", "tags")})
+        # Without the disguised second form: these secrets are of the alphabets to learn.
+        own = examples(text, [(start, start + len(value))] if secret else [])
+        found += own[::2] if secret else own
     return found
 
 
@@ -267,19 +302,16 @@ class ChainField(NamedTuple):
         return tags[::-1]
 
 
-def train(examples: Sequence[dict], rounds: int = 200, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
+def train(given: Sequence[dict], rounds: int = 200, rate: float = 0.3, ridge: float = 1e-3) -> ChainField:
     """Maximum likelihood by gradient ascent; all stretches run through the chain together."""
     emission, transition = np.zeros((FEATURE_SLOTS, 3)), np.zeros((3, 3))
     forbidden = np.zeros((3, 3))
     forbidden[OUTSIDE, INSIDE] = -1e6
-    n, longest = len(examples), max((len(e["tags"]) for e in examples), default=0)
-    if sum(BEGIN in e["tags"] for e in examples) < MIN_EXAMPLES:
-        emission[:, BEGIN:] = -1e3
-        return ChainField(emission, transition + forbidden)
-    width = len(examples[0]["features"][0])
+    n, longest = len(given), max(len(example["tags"]) for example in given)
+    width = len(given[0]["features"][0])
     features = np.zeros((n, longest, width), np.int64)
     there, free, tags = np.zeros((n, longest), bool), np.zeros((n, longest), bool), np.zeros((n, longest), np.int64)
-    for i, example in enumerate(examples):
+    for i, example in enumerate(given):
         size = len(example["tags"])
         features[i, :size], free[i, :size], tags[i, :size], there[i, :size] = (
             example["features"], example["free"], example["tags"], True
@@ -325,56 +357,54 @@ def name_spans(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in spans)
 
 
+def training_examples(docs: DataFrame, text_column: str) -> list[dict]:
+    """Stretches of about ``TRAINING_TEXTS`` texts with a secret and as many without.
+
+    Their number and length are bounded, whatever the texts are like.
+    """
+    texts = docs.select(F.col(text_column).alias("text")).where(F.col(text_column) != "")
+    likely = F.col("text").rlike(LIKELY)
+    numbers = texts.agg(F.count_if(likely), F.count_if(~likely)).head()
+    steps = 1 << 40
+    shares = [math.ceil(min(1.0, TRAINING_TEXTS / max(number, 1)) * steps) for number in numbers]
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.when(likely, shares[0]).otherwise(shares[1]))
+
+    def make():
+        def work(texts: pa.Array):
+            return [[pickle.dumps(examples(text, pattern_spans(text)[1], TEXT_EXAMPLES)) for text in texts.to_pylist()]]
+
+        return work
+
+    # Copies of a text are drawn together; one of them will do.
+    found = map_rows(drawn.distinct(), ["text"], {"examples": "binary"}, make).toArrow()
+    return [example for part in found["examples"].to_pylist() for example in pickle.loads(part)]
+
+
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row's ``base_spans`` by pattern, their number by kind, and all ``spans``.
 
-    Spans are ``kind:start:end`` in characters, comma-joined in order. The random field is
-    trained on about ``TRAINING_TEXTS`` texts with a secret and as many without.
+    Spans are ``kind:start:end`` in characters, comma-joined in order.
     """
-    spark = docs.sparkSession
+    field = docs.sparkSession.sparkContext.broadcast(train([*training_examples(docs, text_column), *lessons()]))
 
-    def make_first():
+    def make():
         def work(ids: pa.Array, texts: pa.Array):
             rows = []
             for text in texts.to_pylist():
-                spans, values = pattern_spans(text or "")
-                runs = describe(text, values) if text else []
-                counts = [sum(span.kind == kind for span in spans) for kind in range(3)]
-                rows.append((*counts, name_spans(spans), json.dumps(runs) if runs else None))
+                known, _ = pattern_spans(text or "")
+                counts = [sum(span.kind == kind for span in known) for kind in range(3)]
+                covered = merged([(span.start, span.end) for span in known])
+                starts = [start for start, _ in covered]
+                added = [span for run in describe(text or "") for span in tagged(field.value, run)]
+                new = [span for span in added if covering(covered, starts, span.start, span.end) is None]
+                every = sorted(known + new, key=lambda span: (span.start, span.kind))
+                rows.append((*counts, name_spans(known), name_spans(every)))
             return [ids, *(zip(*rows, strict=True) if rows else [[]] * 5)]
 
         return work
 
-    output = {"n_assign": "long", "n_access": "long", "n_hex": "long", "base_spans": "string", "runs": "string"}
-    columns = [F.col(id_column).cast("long"), text_column]
-    found = materialize(map_rows(docs, columns, {"doc_id": "long", **output}, make_first), "secret-stretches")
-
-    some = found.where("runs is not null")
-    drawn = [
-        draw(some.where(condition), TRAINING_TEXTS, "runs", "doc_id").select("runs")
-        for condition in ("base_spans != ''", "base_spans = ''")
-    ]
-    examples = [run for part in drawn for row in part.collect() for run in json.loads(row["runs"])]
-    examples = [run for run in examples if len(run["tags"]) <= LONGEST_EXAMPLE]
-    examples += [run | {"features": run["others"]} for run in examples if "others" in run]
-    if sum(BEGIN in run["tags"] for run in examples) >= MIN_EXAMPLES:
-        examples += lessons()
-    field = spark.sparkContext.broadcast(train(examples))
-
-    def make_second():
-        def work(*columns: pa.Array):
-            spans = []
-            for base, runs in zip(columns[4].to_pylist(), columns[5].to_pylist(), strict=True):
-                known = [Span(int(a), int(b), KINDS.index(k)) for k, a, b in (x.split(":") for x in base.split(",") if x)]
-                added = [span for run in json.loads(runs or "[]") for span in tagged(field.value, run)]
-                new = [s for s in added if not any(s.start < k.end and k.start < s.end for k in known)]
-                spans.append(name_spans(sorted(known + new, key=lambda span: (span.start, span.kind))))
-            return [*columns[:5], spans]
-
-        return work
-
-    result = {k: v for k, v in output.items() if k != "runs"}
-    return map_rows(found, ["doc_id", *output], {"doc_id": "long", **result, "spans": "string"}, make_second)
+    output = {"doc_id": "long", "n_assign": "long", "n_access": "long", "n_hex": "long", "base_spans": "string"}
+    return map_rows(docs, [F.col(id_column).cast("long"), text_column], output | {"spans": "string"}, make)
 
 
 def tagged(field: ChainField, stretch: dict) -> list[Span]:

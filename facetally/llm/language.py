@@ -13,6 +13,7 @@ Repeated rows get equal results; an empty table gives an empty result.
 from __future__ import annotations
 
 import functools
+import math
 import unicodedata
 from typing import NamedTuple
 
@@ -43,9 +44,9 @@ SCRIPTS = ("", *sorted({name for _, name in SCRIPT_RANGES if name}))
 
 @functools.cache
 def character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each code point: whether it is part of words, its lower case, and its script."""
+    """For each code point: 2 for letters and 1 for marks on them, its lower case, and its script."""
     characters = [chr(code) for code in range(0x110000)]
-    in_words = np.array([unicodedata.category(c)[0] in "LM" for c in characters])
+    in_words = np.array([" ML".index(kind) if (kind := unicodedata.category(c)[0]) in "LM" else 0 for c in characters])
     lower = np.array([ord(c.lower()[0]) for c in characters], np.int64)
     starts = [first for first, _ in SCRIPT_RANGES]
     names = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES], np.int8)
@@ -70,11 +71,20 @@ def split_words(texts: list[str]) -> Words:
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
-    inside = in_words[codes]
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
+    inside = in_words[codes] > 0
     edges = begins[(sizes > 0) & (begins < len(codes))]
-    opens[edges] = inside[edges]
+
+    def heads() -> np.ndarray:
+        opens = inside.copy()
+        opens[1:] &= ~inside[:-1]
+        opens[edges] = inside[edges]
+        return opens
+
+    # Words begin with a letter: marks before the first one belong to nothing.
+    letters_before = np.cumsum(in_words[codes] == 2)
+    run = np.maximum.accumulate(np.where(heads(), np.arange(len(codes)), 0)) if len(codes) else np.zeros(0, np.int64)
+    inside &= letters_before > letters_before[run] - (in_words[codes[run]] == 2)
+    opens = heads()
 
     at = np.flatnonzero(inside)
     first = np.flatnonzero(opens[at])
@@ -187,8 +197,8 @@ def learn(
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((TRIGRAM_SLOTS, 0)), np.zeros((len(SCRIPTS), 0), bool))
-    steps = 1 << 20
-    share = F.create_map(*[F.lit(x) for name in languages for x in (name, int(min(1, texts / sizes[name]) * steps))])
+    steps = 1 << 40
+    share = F.create_map(*[F.lit(x) for name in languages for x in (name, math.ceil(min(1, texts / sizes[name]) * steps))])
     drawn = F.pmod(F.xxhash64(text_column), F.lit(steps)) < share[F.col(language_column)]
 
     def make():

@@ -6,7 +6,8 @@ holds bytes as printable characters, so bytes are mapped to characters before en
 back after decoding; a character whose bytes fall into several tokens is whole again once
 all bytes are joined.
 
-A null text is an empty one: no tokens, and no bytes when decoded.
+A null text is an empty one: no tokens, and no bytes when decoded. Repeated rows get equal results; an
+empty table gives an empty result. A very long text is encoded whole, like any other.
 """
 
 from __future__ import annotations
@@ -140,6 +141,16 @@ class Codec:
         first, *words = self.CUT.split(text)
         return self.encode_part(first) + b"".join(map(self.words.__getitem__, words))
 
+    def ranges(self, text: str, ids: bytes) -> tuple[bytes, bytes]:
+        """The characters that each token touches: starts and ends as little-endian 32-bit numbers.
+
+        Tokens that share the bytes of a character all touch it.
+        """
+        sizes = np.fromiter((len(self.tokens[i]) for i in np.frombuffer(ids, "<u4").tolist()), np.int64, len(ids) // 4)
+        ends = np.cumsum(sizes)
+        character = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
+        return (character[ends - sizes] - 1).astype("<u4").tobytes(), character[ends - 1].astype("<u4").tobytes()
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -157,19 +168,24 @@ def vocabulary_broadcast(spark: SparkSession, path: str):
 
 
 def encode_texts(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every whole text's token ids (``ids``: little-endian 32-bit) and their number."""
+    """Every whole text's token ids and their number, and the characters that each token touches.
+
+    ``ids``, ``starts`` and ``ends`` are little-endian 32-bit numbers, one for each token.
+    """
     vocabulary = vocabulary_broadcast(docs.sparkSession, path)
 
     def make():
-        encode = codec(vocabulary.value).encode
+        own = codec(vocabulary.value)
 
         def work(ids: pa.Array, texts: pa.Array):
-            encoded = [encode(text or "") for text in texts.to_pylist()]
-            return [ids, [len(e) // 4 for e in encoded], encoded]
+            whole = [text or "" for text in texts.to_pylist()]
+            encoded = list(map(own.encode, whole))
+            ranges = [own.ranges(text, found) for text, found in zip(whole, encoded, strict=True)]
+            return [ids, [len(e) // 4 for e in encoded], encoded, *([r[side] for r in ranges] for side in (0, 1))]
 
         return work
 
-    output = {id_column: "long", "n_tokens": "long", "ids": "binary"}
+    output = {id_column: "long", "n_tokens": "long", "ids": "binary", "starts": "binary", "ends": "binary"}
     return map_rows(docs, [F.col(id_column).cast("long"), text_column], output, make)
 
 

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetally.session import new_run_dir
+from facetally.session import new_run_dir, when_stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 MIN_KEY_LENGTH = 10
@@ -67,6 +67,7 @@ class LineRuns:
             .option("path", self.folders[name])
             .saveAsTable(name)
         )
+        when_stored(lambda: self.spark.sql(f"DROP TABLE IF EXISTS {name}"))
         return name
 
     def holders(self) -> DataFrame:

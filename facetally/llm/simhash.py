@@ -4,11 +4,11 @@ A text's fingerprint has 64 bits, each the majority vote of its shingles' hashes
 fingerprints differ in few bits are near duplicates, and so are texts linked through others.
 
 Linked fingerprints are found through their distances to reference fingerprints, the pivots.
-If two fingerprints differ in at most d bits, so do their distances to any pivot. Pivots that
-span one segment of the bits show more: d bits touch at most d segments, so with d + 2
-segments, two linked fingerprints have equal distances throughout at least two segments.
-Fingerprints meet in a table for each pair of segments, pairs whose distances to the full
-pivots differ by more than d in any coordinate are discarded, and the survivors' bits compared.
+If two fingerprints differ in at most d bits, so do their distances to any pivot. Which pairs are
+looked at is settled by segments of the bits: d bits touch at most d of d + 2 segments, so two linked
+fingerprints are equal in at least two. Fingerprints meet in a table for each pair of segments, pairs
+whose distances to the pivots differ by more than d in any coordinate are discarded, and the
+survivors' bits compared.
 
 A null, empty or blank text has fingerprint zero and is linked like any other. Repeated rows
 share a fingerprint. An empty table gives an empty result.
@@ -16,7 +16,6 @@ share a fingerprint. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 
@@ -35,8 +34,7 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
-FULL_PIVOTS = 12
-SEGMENT_PIVOTS = 16
+PIVOTS = 12
 
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 BYTE_SLOTS = 256 * np.arange(8)
@@ -75,40 +73,31 @@ def fingerprints(
     return map_rows(docs, [F.col(id_column).cast("long"), text_column], {id_column: "long", "bits": "long"}, make)
 
 
-def pivots(number: int, width: int) -> np.ndarray:
-    """Reference fingerprints of ``width`` bits, always the same ones."""
-    return np.random.default_rng(width).integers(0, 2**width, number, dtype=np.uint64, endpoint=False)
+def pivots(number: int = PIVOTS) -> np.ndarray:
+    """Reference fingerprints, always the same ones."""
+    return np.random.default_rng(BITS - 1).integers(0, 2 ** (BITS - 1), number, dtype=np.uint64, endpoint=False)
 
 
 def pivot_distances(bits: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits[:, None] ^ references).astype(np.int8)
 
 
-@functools.cache
-def segments(number: int) -> list[tuple[int, int, np.ndarray]]:
-    """Shift, mask and distance table of each segment.
-
-    The table numbers the distinct lists of distances from a segment's bits to its pivots.
-    """
-    edges = np.linspace(0, BITS, number + 1).round().astype(int).tolist()
-    tables = []
-    for low, high in itertools.pairwise(edges):
-        distances = pivot_distances(np.arange(2 ** (high - low), dtype=np.uint64), pivots(SEGMENT_PIVOTS, high - low))
-        tables.append((low, 2 ** (high - low) - 1, np.unique(distances, axis=0, return_inverse=True)[1].ravel()))
-    return tables
-
-
-def pivot_tables(classes: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint once for each pair of segments, under its distances in the two."""
+def segment_tables(classes: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint once for each pair of segments, under its bits in the two."""
     number = max_distance + 2
+    edges = np.linspace(0, BITS, number + 1).round().astype(int).tolist()
 
     def make():
         def work(items: pa.Array, bits: pa.Array):
             unsigned = bits.to_numpy().view(np.uint64)
-            codes = [table[(unsigned >> np.uint64(low)) & np.uint64(mask)] for low, mask, table in segments(number)]
+            parts = [
+                ((unsigned >> np.uint64(low)) & np.uint64(2 ** (high - low) - 1)).astype(np.int64)
+                for low, high in itertools.pairwise(edges)
+            ]
             pairs = list(itertools.combinations(range(number), 2))
-            keys = np.concatenate([(t << 52) | (codes[i] << 26) | codes[j] for t, (i, j) in enumerate(pairs)])
-            return [keys, np.tile(items.to_numpy(), len(pairs)), np.tile(bits.to_numpy(), len(pairs))]
+            # Mixed by odd factors, as segments may be wide; a chance meeting does no harm.
+            keys = [(parts[i] * 0x9E3779B1 + parts[j]) * 0x85EBCA77 + t for t, (i, j) in enumerate(pairs)]
+            return [np.concatenate(keys), np.tile(items.to_numpy(), len(pairs)), np.tile(bits.to_numpy(), len(pairs))]
 
         return work
 
@@ -120,7 +109,7 @@ def linked_fingerprints(classes: DataFrame, max_distance: int) -> DataFrame:
 
     def work(table: pa.Table, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         bits = table["bits"].to_numpy().view(np.uint64)
-        distances = pivot_distances(bits, pivots(FULL_PIVOTS, BITS - 1)).T.copy()
+        distances = pivot_distances(bits, pivots()).T.copy()
         heads = np.arange(len(bits))
         for a, b in pairs:
             for column in distances:
@@ -135,7 +124,7 @@ def linked_fingerprints(classes: DataFrame, max_distance: int) -> DataFrame:
         linked = heads != np.arange(len(heads))
         return pa.RecordBatch.from_arrays([pa.array(items[linked]), pa.array(items[heads[linked]])], ["a", "b"])
 
-    tables = materialize(pivot_tables(classes, max_distance), "pivot-tables")
+    tables = materialize(segment_tables(classes, max_distance), "segment-tables")
     return map_blocks(tables, "bucket", "item", "a long, b long", work)
 
 

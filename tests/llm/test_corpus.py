@@ -1,5 +1,6 @@
 """Operators on whole corpora, against brute force on rows made up for the tests."""
 
+import os
 import random
 import string
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ import xxhash
 
 import corpus_pipeline
 from facetally.llm import embedding_links, line_runs, packing, simhash
+from facetally.session import materialize, shared_root
 from facetally.llm.components import connected_components, lowest_linked
 from tests.llm.conftest import tokenizer
 
@@ -183,9 +185,20 @@ def test_packed_pieces_fill_sequences_without_gaps(documents, no_documents):
 
 
 def test_stages_keep_the_columns_of_documents(spark, documents, no_documents):
+    own = {r["doc_id"]: (r["n_lines"], r["item"], r["kept"]) for r in documents.collect()}
     for docs in (documents, no_documents):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             columns = docs.columns
-            docs = corpus_pipeline.materialize(stage(spark, docs, ""), "stage")
+            docs = materialize(stage(spark, docs, ""), "stage")
             assert docs.columns == columns
+        assert all((r["n_lines"], r["item"], r["kept"]) == own[r["doc_id"]] for r in docs.collect())
         assert corpus_pipeline.pack(spark, docs, "").count() >= docs.count()
+
+
+def test_a_run_leaves_its_result_only(spark, documents, scratch_dir):
+    documents.select("doc_id", "text").write.parquet(f"{scratch_dir}/documents.parquet")
+    runs = os.path.join(shared_root(spark), "facetally-runs")
+    before, tables = {*os.listdir(runs)}, spark.catalog.listTables()
+    result = corpus_pipeline.run(spark, scratch_dir)
+    assert result.count() > 0 and len({*os.listdir(runs)} - before) == 1
+    assert spark.catalog.listTables() == tables

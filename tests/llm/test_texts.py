@@ -1,9 +1,13 @@
 """Operators on single texts, against plain Python on rows made up for the tests."""
 
 import base64
+import math
 import random
 import re
+import time
+from collections import defaultdict
 
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -162,3 +166,126 @@ def test_secrets_of_letters_only_are_found_by_their_place(spark):
     hidden = by_id(secret_tags.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
     assert all(hidden[i]["text"] == form.format("[secret]") for i, (form, _) in secrets.items())
     assert [hidden[200 + i]["text"] for i in range(len(plain))] == plain
+
+
+def test_spans_of_patterns_and_field_follow_a_plain_scan(spark):
+    # Made-up credentials in made-up sentences.
+    draw = random.Random(21)
+    kinds = ("assign", "access", "hex")
+    forms = ["password = {}", "Token: '{}'", "see {}", "AKIA{}", "{}"]
+    alphabets = ["abcdef0123456789", "ABCDEFGHIJ0123456789", "abcXYZ0123+/="]
+    texts = [" ".join(draw.choice(forms).format("".join(draw.choices(draw.choice(alphabets), k=draw.randint(5, 40))))
+                      for _ in range(draw.randint(1, 9))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'clash' as spans")
+    for doc, row in by_id(secret_tags.scan_secrets(docs)).items():
+        text, expected = texts[doc], []
+        for kind, pattern, least in (
+            (0, r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)", 12),
+            (1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16),
+        ):
+            expected += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[2] if kind == 0 else m[0]) >= least]
+        assert row["base_spans"] == ",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in sorted(expected))
+        spans = [x.split(":") for x in row["spans"].split(",") if x]
+        tagged = [(int(a), int(b)) for kind, a, b in spans if kind == "tagged"]
+        assert [x for x in spans if x[0] != "tagged"] == [x.split(":") for x in row["base_spans"].split(",") if x]
+        assert not any(a < end and start < b for a, b in tagged for start, _, end in expected)
+
+
+def test_a_text_full_of_secrets_takes_time_in_proportion(spark):
+    # Made-up credentials: 50,000 in one text, and one text of numbers only.
+    text = " ".join(f"token={i:016x} xY{i * 7919 % 10**9}Zq" for i in range(50_000))
+    docs = spark.createDataFrame([(1, text), (2, "123 4567 " * 100_000)], "doc_id long, text string")
+    before = time.monotonic()
+    found = by_id(secret_tags.scan_secrets(docs))
+    assert found[1]["n_assign"] == 50_000 and time.monotonic() - before < 120
+
+
+def test_licence_labels_equal_a_search_for_every_key_phrase(spark, no_documents):
+    draw = random.Random(17)
+    notices = licenses.parse_notices()
+    pool = sorted({word.decode() for notice in notices for word in notice.words}) + ["x", "é", "0"]
+    texts = ["His works fell into the public domain in 1950", "Eclipse Public License - v 2.0", "SPDX-License-Identifier: Apache-2.0",
+             "Mozilla Public License, Version 2.0", "SPDX-License-Identifier: (none)"]
+    for _ in range(300):
+        notice = draw.choice(notices)
+        words = [word.decode() for word in notice.words]
+        part = words[draw.randint(0, 3) : draw.randint(3, len(words))]
+        texts.append(" ".join(draw.choices(pool, k=draw.randint(0, 20)) + part + draw.choices(pool, k=draw.randint(0, 20))).title())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as labels", "2 as score")
+    found = by_id(licenses.scan_licenses(docs))
+    assert [found[i]["labels"] for i in range(5)] == ["", "epl", "apache-2.0", "mpl-2.0", ""]
+    for doc, text in enumerate(texts):
+        words = " " + " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())) + " "
+        expected = {notice.label for notice in notices if f" {b' '.join(notice.key).decode()} " in words}
+        expected |= {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in words}
+        assert found[doc]["labels"] == ",".join(sorted(expected)), text
+    assert licenses.scan_licenses(no_documents).count() == 0
+
+
+def test_tokens_name_the_characters_that_they_touch(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    texts = ["plain words, twice  spaced", "é 中文 😀😀 ab", "\u1234\U0001F9FF x", "", None]
+    codec = byte_pairs.Codec(*byte_pairs.load_vocabulary(spark, path))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for doc, row in by_id(byte_pairs.encode_texts(docs, path)).items():
+        text = texts[doc] or ""
+        holder = [i for i, character in enumerate(text) for _ in character.encode()]
+        ids, starts, ends = ([*memoryview(bytes(row[name])).cast("I")] for name in ("ids", "starts", "ends"))
+        at, expected = 0, []
+        for i in ids:
+            size = len(codec.tokens[i])
+            expected.append((holder[at], holder[at + size - 1] + 1))
+            at += size
+        assert list(zip(starts, ends)) == expected and at == len(holder)
+
+
+def test_sites_pull_their_texts_as_the_formulas_say(spark):
+    # Middling texts on a good, a bad and a sparse site; labelled junk and clean text set the classifier.
+    draw = random.Random(4)
+    def text(junk):
+        return " ".join("$ #" if draw.random() < junk else draw.choice(["alpha", "beta", "gamma", "delta"]) + str(i) for i in range(60))
+    sites = [("good", "a", 0.02)] * 80 + [("good", "b", 0.05)] * 40 + [("bad", "a", 0.6)] * 80 + [("sparse", None, 0.3)] * 2
+    sites += [("good", "a", 0.3)] * 5 + [("bad", "a", 0.3)] * 5
+    docs = [(i, text(junk), host, path) for i, (host, path, junk) in enumerate(sites)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(sites[i][2] < 0.3)) for i in range(0, 200, 2)], "doc_id long, quality int")
+    found = by_id(site_quality.site_quality(df, labels, "host", "path"))
+
+    own = {doc: row["text_quality"] for doc, row in found.items()}
+    paths, hosts = defaultdict(list), defaultdict(list)
+    for doc, _, host, path in docs:
+        paths[host, path].append(own[doc])
+        hosts[host].append(own[doc])
+    overall = sum(own.values()) / len(own)
+
+    def worth(groups):
+        expected = [(len(q), sum(q) / len(q), parent, parent * (1 - parent)) for q, parent in groups]
+        spread = sum(n * (mean - parent) ** 2 for n, mean, parent, _ in expected) - sum(e for *_, e in expected)
+        return min(max(sum(n * e for n, *_, e in expected) / spread, 1), 10_000) if spread > 0 else 10_000
+
+    host_worth = worth([(q, overall) for q in hosts.values()])
+    host_quality = {host: (sum(q) + host_worth * overall) / (len(q) + host_worth) for host, q in hosts.items()}
+    path_worth = worth([(q, host_quality[host]) for (host, _), q in paths.items()])
+    logit = lambda p: math.log(min(max(p, 0.001), 0.999) / (1 - min(max(p, 0.001), 0.999)))
+    for doc, _, host, path in docs:
+        q = paths[host, path]
+        others = (sum(q) - own[doc] + path_worth * host_quality[host]) / (len(q) - 1 + path_worth)
+        quality = 1 / (1 + math.exp(logit(overall) - logit(own[doc]) - logit(others)))
+        assert found[doc]["path_quality"] == pytest.approx(others) and found[doc]["quality"] == pytest.approx(quality)
+    # Equal texts are judged by their site.
+    assert min(found[i]["quality"] for i in range(202, 207)) > max(found[i]["quality"] for i in range(207, 212))
+
+
+def test_languages_of_held_out_texts_and_texts_of_marks(spark):
+    # Made-up languages with words of their own, and held-out texts of the same words.
+    draw = random.Random(6)
+    words = {name: ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(80)]
+             for name, letters in (("aa", "abcdeé"), ("bb", "defghi"), ("cc", "абвгд"))}
+    rows = [(i, " ".join(draw.choices(words[name], k=draw.randint(3, 40))), name) for i, name in enumerate(draw.choices(list(words), k=400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(docs.where("doc_id < 200"))
+    odd = spark.createDataFrame([(900, "\u0301\u0300 \u0301", None), (901, None, None), (902, "12 !", "aa"), (903, "\u0301abcde", None)], docs.schema)
+    found = by_id(language.identify_languages(docs.union(odd), model))
+    right = [found[i]["lang_pred"] == name for i, _, name in rows if i >= 200]
+    assert sum(right) >= 0.98 * len(right)
+    assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3 and found[903]["lang_pred"] != "und"
